@@ -37,13 +37,16 @@ def build_features(observations: DataFrame, test_size: float = 0.3, seed: int =
     complete = clean.drop_incomplete_rows(encoded)
     split = sampling.train_test_split(complete, KEY, test_size=test_size, seed=seed, exact=True)
     ordered = [KEY, "split", TARGET] + [c for c in split.columns if c not in NON_FEATURES]
-    return split.select(*ordered).checkpoint(eager=True)
+    return split.select(*ordered)
 
 
 def weather_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's feature table built from the observation table."""
+    """The model's feature table built from the observation table, written to the shared folder."""
     checkpoint_root(spark)
-    return build_features(read_table(spark, data_dir, "weather_obs"))
+    table = build_features(read_table(spark, data_dir, "weather_obs"))
+    path = fresh_work_path(spark, "tables", "weather_features")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def feature_columns(table: DataFrame) -> list[str]:
@@ -119,11 +122,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     table = weather_feature_build(spark, data_dir)
     path = save_model(_fit(table), fresh_work_path(spark, "models", "rain_forest"))
     scoring = spark.newSession()
-    return score_saved(scoring, path, scoring.read.parquet(*_table_files(table)))
-
-
-def _table_files(table: DataFrame) -> list[str]:
-    return table.inputFiles()
+    return score_saved(scoring, path, scoring.read.parquet(*table.inputFiles()))
 
 
 def rain_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
