@@ -80,7 +80,7 @@ def score_counts(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
 
 def cumulative_counts(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
     """Per group and distinct score s (descending): pos, neg, tp and fp of ``score >= s``."""
-    counts = score_counts(df, label, score, by)
+    counts = score_counts(df, label, score, by).checkpoint(eager=True)
     return running_totals(counts, "score", {"pos": "tp", "neg": "fp"}, by=by, descending=True)
 
 
@@ -130,7 +130,7 @@ def roc_curve(df: DataFrame, label: str, score: str, by, drop_intermediate: bool
     equi-join on the distinct-score rank, not by a window across the group.
     """
     by = list(by)
-    cum = cumulative_counts(df, label, score, by)
+    cum = cumulative_counts(df, label, score, by).checkpoint(eager=True)
     ranked = global_rank(cum, "score", by=by, rank_col="_i", descending=True)
     totals = ranked.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max("_i").alias("_last"))
     nxt = ranked.select(*by, (F.col("_i") - 1).alias("_i"), F.col("pos").alias("_npos"), F.col("neg").alias("_nneg"))

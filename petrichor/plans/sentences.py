@@ -13,9 +13,9 @@ from petrichor.session import work_path
 KEY = "sentence_id"
 
 
-def sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sentence_id (repeated submissions are exact copies)."""
-    return clean.once_per_key(read_table(spark, data_dir, "labelled_sentences"), KEY)
+def sentences(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """One row per sentence_id (repeated submissions are exact copies), with the given columns."""
+    return clean.once_per_key(read_table(spark, data_dir, "labelled_sentences"), KEY, columns)
 
 
 def normalized_text(c: Column) -> Column:
@@ -30,7 +30,7 @@ _NORM_SQL = "nullif(trim(regexp_replace(sentence, '\\s+', ' ', 'g')), '')"
 
 def row_counts_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences per split."""
-    return sentences(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    return sentences(spark, data_dir, [KEY, "split"]).groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
 
 
 ROWS_PER_SPLIT_SQL = _DEDUP + " SELECT split, count(*) AS rows FROM d GROUP BY split"
@@ -38,7 +38,7 @@ ROWS_PER_SPLIT_SQL = _DEDUP + " SELECT split, count(*) AS rows FROM d GROUP BY s
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences per split and stored label, null and invalid labels included."""
-    return sentences(spark, data_dir).groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
+    return sentences(spark, data_dir, [KEY, "split", "label"]).groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 
 CLASS_BALANCE_SQL = _DEDUP + " SELECT split, label, count(*) AS rows FROM d GROUP BY split, label"
@@ -58,7 +58,7 @@ QUALIFY row_number() OVER (PARTITION BY split ORDER BY sentence_id) <= 2
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized sentences submitted with both labels."""
-    df = sentences(spark, data_dir).where(F.col("label").isin(0, 1))
+    df = sentences(spark, data_dir, [KEY, "sentence", "label"]).where(F.col("label").isin(0, 1))
     df = df.withColumn("norm_sentence", normalized_text(F.col("sentence"))).where(F.col("norm_sentence").isNotNull())
     agg = df.groupBy("norm_sentence").agg(
         F.count(F.lit(1)).alias("ids"),
@@ -78,7 +78,7 @@ HAVING count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label =
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized sentences present in both the train and the val split."""
-    df = sentences(spark, data_dir).withColumn("norm_sentence", normalized_text(F.col("sentence")))
+    df = sentences(spark, data_dir, [KEY, "split", "sentence"]).withColumn("norm_sentence", normalized_text(F.col("sentence")))
     df = df.where(F.col("norm_sentence").isNotNull())
     agg = df.groupBy("norm_sentence").agg(
         F.count_if(F.col("split") == "train").alias("train_ids"),
@@ -97,7 +97,7 @@ HAVING count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE sp
 
 def materialize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sentences partitioned by split (replacing any earlier copy) and read them back."""
-    df = sentences(spark, data_dir).select(KEY, "split", "sentence", "label")
+    df = sentences(spark, data_dir, [KEY, "split", "sentence", "label"])
     path = work_path(spark, "tables", "labelled_sentences_by_split")
     return write_partitioned(df, path, ["split"]).select(KEY, "split", "sentence", "label")
 
@@ -107,7 +107,7 @@ SENTENCES_ONCE_SQL = _DEDUP + " SELECT sentence_id, split, sentence, label FROM
 
 def shuffle_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded positions of the training sentences for epochs 0 and 1."""
-    train = sentences(spark, data_dir).where(F.col("split") == "train").select(KEY)
+    train = sentences(spark, data_dir, [KEY, "split"]).where(F.col("split") == "train").select(KEY)
     epochs = [sampling.shuffle_epoch(train, KEY, e, seed=0).select(F.lit(e).alias("epoch"), KEY, "position")
               for e in (0, 1)]
     return epochs[0].unionByName(epochs[1])
@@ -124,7 +124,7 @@ FROM t, e
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of 32 validation sentences in sentence_id order."""
-    val = sentences(spark, data_dir).where(F.col("split") == "val").select(KEY)
+    val = sentences(spark, data_dir, [KEY, "split"]).where(F.col("split") == "val").select(KEY)
     return sampling.assign_batches(val, KEY, 32)
 
 

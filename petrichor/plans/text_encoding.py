@@ -30,7 +30,7 @@ _WRAPPED_SQL = f"list_concat(['[CLS]'], {_WORDS_SQL}, ['[SEP]'])"
 
 def with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sentence_id with a non-null sentence."""
-    return sentences(spark, data_dir).where(F.col("sentence").isNotNull())
+    return sentences(spark, data_dir, [KEY, "split", "label", "sentence"]).where(F.col("sentence").isNotNull())
 
 
 def words(spark: SparkSession, data_dir: str) -> DataFrame:

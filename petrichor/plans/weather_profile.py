@@ -27,9 +27,9 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_obs")
 
 
-def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per obs_id (re-sent records are exact copies)."""
-    return clean.once_per_key(observations(spark, data_dir), KEY)
+def distinct_observations(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """One row per obs_id (re-sent records are exact copies), with the given columns."""
+    return clean.once_per_key(observations(spark, data_dir), KEY, columns)
 
 
 # --- first rows -------------------------------------------------------------
@@ -85,7 +85,7 @@ def _labelled_complete(df: DataFrame) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """obs_id, the 16 readings as one array, and the 0/1 rain-tomorrow label."""
-    df = _labelled_complete(distinct_observations(spark, data_dir))
+    df = _labelled_complete(distinct_observations(spark, data_dir, [KEY, *NUMERIC_COLUMNS, TARGET]))
     return features.assemble_array(df, NUMERIC_COLUMNS).select(KEY, "features", "label")
 
 
@@ -99,7 +99,7 @@ WHERE {flag_sql(TARGET)} IS NOT NULL AND {" AND ".join(f"NOT {missing_sql(c, 'do
 
 def one_hot_wind_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """obs_id and one 0/1 column per wind-direction value present."""
-    df = distinct_observations(spark, data_dir).select(KEY, *WIND_COLUMNS)
+    df = distinct_observations(spark, data_dir, [KEY, *WIND_COLUMNS])
     return features.one_hot(df, WIND_COLUMNS)
 
 
@@ -110,7 +110,7 @@ WIND_INDICATORS_SQL = "SELECT DISTINCT obs_id, " + ", ".join(
 
 def stringify_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain flags as text, null written as 'nan'."""
-    df = distinct_observations(spark, data_dir)
+    df = distinct_observations(spark, data_dir, [KEY, *RAIN_FLAG_COLUMNS])
     return df.select(KEY, *[text_or_missing(F.col(c)).alias(c) for c in RAIN_FLAG_COLUMNS])
 
 
@@ -122,7 +122,7 @@ FROM weather_obs
 
 def binarize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain flags as 1 (yes), 0 (no) or null."""
-    df = distinct_observations(spark, data_dir).select(KEY, *RAIN_FLAG_COLUMNS)
+    df = distinct_observations(spark, data_dir, [KEY, *RAIN_FLAG_COLUMNS])
     return features.binarize_flags(df, RAIN_FLAG_COLUMNS)
 
 
@@ -134,7 +134,7 @@ FROM weather_obs
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading centred and scaled by its mean and population deviation."""
-    df = distinct_observations(spark, data_dir).select(KEY, *NUMERIC_COLUMNS)
+    df = distinct_observations(spark, data_dir, [KEY, *NUMERIC_COLUMNS])
     return features.standardize(df, NUMERIC_COLUMNS)
 
 

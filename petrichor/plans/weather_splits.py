@@ -14,7 +14,7 @@ from petrichor.sources.weather import KEY, TARGET
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 70/30 holdout with exactly ceil(0.3 n) test rows."""
-    df = distinct_observations(spark, data_dir).select(KEY)
+    df = distinct_observations(spark, data_dir, [KEY])
     return sampling.train_test_split(df, KEY, test_size=0.3, seed=0, exact=True)
 
 
@@ -27,7 +27,7 @@ SELECT obs_id, CASE WHEN r <= ceil(0.3 * n) THEN 'test' ELSE 'train' END AS spli
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three contiguous folds per rain-tomorrow class, in obs_id order."""
-    df = distinct_observations(spark, data_dir).select(KEY, yes_no_flag(F.col(TARGET)).alias("label"))
+    df = distinct_observations(spark, data_dir, [KEY, TARGET]).select(KEY, yes_no_flag(F.col(TARGET)).alias("label"))
     df = df.where(F.col("label").isNotNull())
     return sampling.stratified_folds(df, KEY, "label", 3).select(KEY, "label", "fold")
 
