@@ -42,3 +42,24 @@ def float_fields(df: DataFrame, names=None) -> list[StructField]:
         by_name = {f.name: f for f in fields}
         fields = [by_name[n] for n in names if n in by_name]
     return fields
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def missing_sql(field: StructField) -> str:
+    """SQL text of ``is_missing``: null, or NaN in a float column."""
+    c = sql_name(field.name)
+    return f"({c} IS NULL OR isnan({c}))" if is_float_type(field.dataType) else f"({c} IS NULL)"
+
+
+def present_sql(field: StructField) -> str:
+    """SQL text of ``present``: the value with NaN as null in float columns."""
+    c = sql_name(field.name)
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END" if is_float_type(field.dataType) else c
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

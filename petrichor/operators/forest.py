@@ -32,9 +32,22 @@ def forest_pipeline(feature_cols, label: str, trees: int = TREES, depth: int = D
     return Pipeline(stages=[scaler, assembler, forest])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small table at least one partition per core, so tree building uses every core.
+
+    Tree statistics are computed per partition, so a table that arrives in a
+    single partition (one file, one row group) would train on one core. Tables
+    that already have enough partitions are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def fit_forest(train: DataFrame, feature_cols, label: str, trees: int = TREES, depth: int = DEPTH,
                seed: int = 0) -> PipelineModel:
-    return forest_pipeline(feature_cols, label, trees, depth, seed).fit(train.select(*feature_cols, label))
+    return forest_pipeline(feature_cols, label, trees, depth, seed).fit(spread(train.select(*feature_cols, label)))
 
 
 def scaler_state(model: PipelineModel) -> list[tuple[str, float, float]]:

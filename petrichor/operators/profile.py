@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from petrichor.functions.missing import float_fields, is_missing, present, quoted
+from petrichor.functions.missing import (
+    float_fields, is_missing, missing_sql, present, present_sql, quoted, sql_name, sql_string,
+)
 from petrichor.operators.ordering import running_totals
 
 
@@ -18,28 +20,30 @@ def _explode_structs(df: DataFrame, structs) -> DataFrame:
     return df.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+def _one_row_per_column(df: DataFrame, parts) -> DataFrame:
+    """One aggregate whose per-column struct results are unpacked to one row per column.
+
+    ``parts`` holds, per input column, a list of ``(sql_text, alias)`` pairs;
+    the aggregate is written as SQL text so that wide tables cost one call into
+    the JVM rather than one per expression.
+    """
+    structs = []
+    for i, fields in enumerate(parts):
+        inner = ", ".join(f"{sql_string(alias)}, {text}" for text, alias in fields)
+        structs.append(f"named_struct({inner}) AS c{i}")
+    wide = df.selectExpr(*structs)
+    return wide.selectExpr(f"inline(array({', '.join(f'c{i}' for i in range(len(structs)))}))")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Rows per column whose value is null or, in a float column, NaN."""
-    structs = [
-        F.struct(F.lit(f.name).alias("column"), F.count_if(is_missing(f)).alias("missing"))
-        for f in df.schema.fields
-    ]
-    return _explode_structs(df.agg(*[s.alias(f"c{i}") for i, s in enumerate(structs)]),
-                            [F.col(f"c{i}") for i in range(len(structs))])
+    return _one_row_per_column(df, [[(sql_string(f.name), "column"), (f"count_if({missing_sql(f)})", "missing")]
+                                    for f in df.schema.fields])
 
 
 def _missing_long(df: DataFrame) -> DataFrame:
-    total = F.count(F.lit(1))
-    structs = [
-        F.struct(
-            F.lit(f.name).alias("column"),
-            F.count_if(is_missing(f)).alias("missing"),
-            total.alias("rows"),
-        ).alias(f"c{i}")
-        for i, f in enumerate(df.schema.fields)
-    ]
-    wide = df.agg(*structs)
-    return _explode_structs(wide, [F.col(f"c{i}") for i in range(len(structs))])
+    return _one_row_per_column(df, [[(sql_string(f.name), "column"), (f"count_if({missing_sql(f)})", "missing"),
+                                     ("count(1)", "rows")] for f in df.schema.fields])
 
 
 def null_fractions(df: DataFrame) -> DataFrame:
@@ -76,16 +80,10 @@ def sparse_columns(df: DataFrame, max_missing: float = 0.15) -> list[str]:
 
 def table_info(df: DataFrame) -> DataFrame:
     """Position, name, Spark SQL type name and non-missing count per column."""
-    structs = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column"),
-            F.lit(f.dataType.simpleString()).alias("type"),
-            F.count_if(~is_missing(f)).alias("non_null"),
-        ).alias(f"c{i}")
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return _explode_structs(df.agg(*structs), [F.col(f"c{i}") for i in range(len(structs))])
+    return _one_row_per_column(df, [[(str(i + 1), "position"), (sql_string(f.name), "column"),
+                                     (sql_string(f.dataType.simpleString()), "type"),
+                                     (f"count_if(NOT {missing_sql(f)})", "non_null")]
+                                    for i, f in enumerate(df.schema.fields)])
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
@@ -102,22 +100,15 @@ def _values_long(df: DataFrame, columns) -> DataFrame:
 
 
 def _moments(df: DataFrame, columns, approx_accuracy=None) -> DataFrame:
-    fields = float_fields(df, columns)
-    structs = []
-    for i, f in enumerate(fields):
-        v = present(f)
-        parts = [
-            F.lit(f.name).alias("column"),
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max"),
-        ]
+    parts = []
+    for f in float_fields(df, columns):
+        v = present_sql(f)
+        fields = [(sql_string(f.name), "column"), (f"count({v})", "count"), (f"avg({v})", "mean"),
+                  (f"stddev_samp({v})", "std"), (f"min({v})", "min"), (f"max({v})", "max")]
         if approx_accuracy is not None:
-            parts.append(F.percentile_approx(v, [0.25, 0.5, 0.75], approx_accuracy).alias("q"))
-        structs.append(F.struct(*parts).alias(f"c{i}"))
-    return _explode_structs(df.agg(*structs), [F.col(f"c{i}") for i in range(len(structs))])
+            fields.append((f"percentile_approx({v}, array(0.25, 0.5, 0.75), {int(approx_accuracy)})", "q"))
+        parts.append(fields)
+    return _one_row_per_column(df, parts)
 
 
 def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), group: str = "column",
@@ -184,11 +175,16 @@ def describe(df: DataFrame, columns=None, exact: bool = True, accuracy: int = 10
 def _min_max(df: DataFrame, names) -> dict:
     fields = float_fields(df, names)
     aggs = []
-    for f in fields:
-        v = present(f)
-        aggs += [F.min(v).alias(f"min_{f.name}"), F.max(v).alias(f"max_{f.name}")]
-    row = df.agg(*aggs).collect()[0]
-    return {f.name: (row[f"min_{f.name}"], row[f"max_{f.name}"]) for f in fields}
+    for i, f in enumerate(fields):
+        aggs += [f"min({present_sql(f)}) AS lo{i}", f"max({present_sql(f)}) AS hi{i}"]
+    row = df.selectExpr(*aggs).collect()[0]
+    return {f.name: (row[f"lo{i}"], row[f"hi{i}"]) for i, f in enumerate(fields)}
+
+
+def _bin_sql(v: str, lo, hi, bins: int) -> str:
+    if lo == hi:
+        return "1"
+    return f"CAST(least({bins}, 1 + floor({float(bins)!r} * ({v} - {float(lo)!r}) / ({float(hi) - float(lo)!r}))) AS INT)"
 
 
 def _bin_expr(v, lo, hi, bins: int):
@@ -203,7 +199,8 @@ def histograms(df: DataFrame, columns=None, bins: int = 10) -> DataFrame:
 
     Bin of x is ``min(bins, 1 + floor(bins * (x - m) / (M - m)))``; every bin
     1..bins gets a row, empty ones with count 0. One small collect fetches
-    each column's range, then one aggregate counts all columns at once.
+    each column's range, then a single aggregate holds one counter per
+    (column, bin): no explode and no shuffle beyond the final merge.
     """
     names = [f.name for f in float_fields(df, columns)]
     ranges = {k: v for k, v in _min_max(df, names).items() if v[0] is not None}
@@ -211,21 +208,18 @@ def histograms(df: DataFrame, columns=None, bins: int = 10) -> DataFrame:
         schema = "column string, bin int, lower double, upper double, count bigint"
         return df.sparkSession.createDataFrame([], schema)
     fields = {f.name: f for f in float_fields(df, list(ranges))}
-    pairs = F.array(*[
-        F.struct(F.lit(n).alias("column"), _bin_expr(present(fields[n]), lo, hi, bins).alias("bin"),
-                 present(fields[n]).isNotNull().alias("ok"))
-        for n, (lo, hi) in ranges.items()
-    ])
-    counted = (df.select(F.explode(pairs).alias("p")).select("p.*").where("ok")
-               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
-    grid = F.array(*[
-        F.struct(F.lit(n).alias("column"), F.lit(b).cast("int").alias("bin"),
-                 (F.lit(float(lo)) + F.lit(float(b - 1)) * (F.lit(float(hi)) - F.lit(float(lo))) / F.lit(float(bins))).alias("lower"),
-                 (F.lit(float(lo)) + F.lit(float(b)) * (F.lit(float(hi)) - F.lit(float(lo))) / F.lit(float(bins))).alias("upper"))
-        for n, (lo, hi) in ranges.items() for b in range(1, bins + 1)
-    ])
-    bins_df = df.sparkSession.range(1).select(F.explode(grid).alias("g")).select("g.*")
-    return (bins_df.join(F.broadcast(counted), ["column", "bin"], "left")
+    binned = df.selectExpr(*[
+        f"CASE WHEN ({present_sql(fields[n])}) IS NOT NULL THEN {_bin_sql(present_sql(fields[n]), lo, hi, bins)} END AS b{j}"
+        for j, (n, (lo, hi)) in enumerate(ranges.items())])
+    cells = []
+    for j, (n, (lo, hi)) in enumerate(ranges.items()):
+        width = (float(hi) - float(lo)) / bins
+        cells += [(j * bins + k - 1, n, k, float(lo) + (k - 1) * width, float(lo) + k * width) for k in range(1, bins + 1)]
+    codes = ", ".join(f"b{j} - 1 + {j * bins}" for j in range(len(ranges)))
+    counted = (binned.selectExpr(f"explode(array({codes})) AS i").where(F.col("i").isNotNull())
+               .groupBy("i").agg(F.count(F.lit(1)).alias("count")))
+    bins_df = df.sparkSession.createDataFrame(cells, "i int, column string, bin int, lower double, upper double")
+    return (bins_df.join(F.broadcast(counted), "i", "left")
             .select("column", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
@@ -233,27 +227,33 @@ def pair_density(df: DataFrame, columns, bins: int = 10) -> DataFrame:
     """Two-dimensional binned counts for every ordered pair of the given columns.
 
     Each column is binned as in ``histograms`` over its own range; a row counts
-    for a pair only when both values are present. Only non-empty cells appear.
+    for a pair only when both values are present. Each row emits one integer
+    cell code per pair, so the grouped count hashes small integers. Only
+    non-empty cells appear.
     """
     ranges = _min_max(df, columns)
     fields = {f.name: f for f in float_fields(df, columns)}
     names = [c for c in columns if c in fields]
-    structs = []
+    pairs, codes = [], []
     for i, x in enumerate(names):
         for y in names[i + 1:]:
             (xl, xh), (yl, yh) = ranges[x], ranges[y]
             if xl is None or yl is None:
                 continue
-            xv, yv = present(fields[x]), present(fields[y])
-            structs.append(F.struct(
-                F.lit(x).alias("x_col"), F.lit(y).alias("y_col"),
-                _bin_expr(xv, xl, xh, bins).alias("x_bin"), _bin_expr(yv, yl, yh, bins).alias("y_bin"),
-                (xv.isNotNull() & yv.isNotNull()).alias("ok"),
-            ))
-    if not structs:
-        return df.sparkSession.createDataFrame([], "x_col string, y_col string, x_bin int, y_bin int, count bigint")
-    return (df.select(F.explode(F.array(*structs)).alias("p")).select("p.*").where("ok")
-            .groupBy("x_col", "y_col", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("count")))
+            xv, yv = present_sql(fields[x]), present_sql(fields[y])
+            base = len(pairs) * bins * bins
+            code = f"{base} + ({_bin_sql(xv, xl, xh, bins)} - 1) * {bins} + ({_bin_sql(yv, yl, yh, bins)} - 1)"
+            codes.append(f"CASE WHEN ({xv}) IS NOT NULL AND ({yv}) IS NOT NULL THEN {code} END")
+            pairs.append((x, y))
+    schema = "x_col string, y_col string, x_bin int, y_bin int, count bigint"
+    if not pairs:
+        return df.sparkSession.createDataFrame([], schema)
+    counted = (df.selectExpr(f"explode(array({', '.join(codes)})) AS code").where(F.col("code").isNotNull())
+               .groupBy("code").agg(F.count(F.lit(1)).alias("count")))
+    cells = [(p * bins * bins + (a - 1) * bins + (b - 1), x, y, a, b)
+             for p, (x, y) in enumerate(pairs) for a in range(1, bins + 1) for b in range(1, bins + 1)]
+    names_df = df.sparkSession.createDataFrame(cells, "code int, x_col string, y_col string, x_bin int, y_bin int")
+    return counted.join(F.broadcast(names_df), "code").select("x_col", "y_col", "x_bin", "y_bin", "count")
 
 
 def missing_by_group(df: DataFrame, group: str, columns) -> DataFrame:
