@@ -48,16 +48,51 @@ def drop_incomplete_rows(df: DataFrame, columns=None) -> DataFrame:
     return df.where(cond)
 
 
+MAX_PREVIEW_GROUPS = 100_000
+
+
 def first_rows(df: DataFrame, key: str, n: int = 5, by=()) -> DataFrame:
-    """The rows holding the ``n`` smallest distinct key values (per ``by`` group).
+    """The rows holding the ``n`` smallest distinct key values (per ``by`` group), copies once.
 
-    ``dense_rank <= n`` lets Spark put a partial per-partition limit before the
-    shuffle (WindowGroupLimit), so only about ``n`` rows per partition and group
-    move; copies of a key are removed from that small remainder.
+    Up to ``n`` passes each find, per group, the smallest key above the last
+    one found: a plain ``min`` aggregate with map-side combine, whose filter
+    reaches the scan. The wanted rows are then selected by key and their
+    copies collapse in a hash aggregate, so no task ever holds more than a
+    partition's share of the input, however many copies one key has.
     """
-    w = Window.partitionBy(*[quoted(b) for b in by]).orderBy(quoted(key))
-    picked = df.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n).drop("_r")
-    return picked.dropDuplicates([*by, key])
+    by = list(by)
+    k = quoted(key)
+    if not by:
+        last, keys = None, []
+        for _ in range(n):
+            cand = df if last is None else df.where(k > F.lit(last))
+            value = cand.agg(F.min(k)).collect()[0][0]
+            if value is None:
+                break
+            keys.append(value)
+            last = value
+        if not keys:
+            return df.limit(0)
+        return df.where(k <= F.lit(last)).distinct()
+    spark = df.sparkSession
+    bound = None
+    for _ in range(n):
+        cand = df if bound is None else df.join(F.broadcast(bound), by, "inner").where(k > F.col("_upto")).drop("_upto")
+        step = cand.groupBy(*[quoted(b) for b in by]).agg(F.min(k).alias("_next"))
+        rows = step.limit(MAX_PREVIEW_GROUPS + 1).collect()
+        if len(rows) > MAX_PREVIEW_GROUPS:
+            raise ValueError(f"more than {MAX_PREVIEW_GROUPS} groups to preview")
+        if not rows:
+            break
+        found = spark.createDataFrame(rows, step.schema)
+        if bound is None:
+            bound = found.withColumnRenamed("_next", "_upto")
+        else:
+            bound = bound.join(found, by, "left").select(*by, F.coalesce("_next", "_upto").alias("_upto"))
+        bound = spark.createDataFrame(bound.collect(), bound.schema)
+    if bound is None:
+        return df.limit(0)
+    return df.join(F.broadcast(bound), by, "inner").where(k <= F.col("_upto")).drop("_upto").distinct()
 
 
 def lookup_rows(df: DataFrame, key: str, ids) -> DataFrame:
@@ -68,6 +103,15 @@ def lookup_rows(df: DataFrame, key: str, ids) -> DataFrame:
     return df.where(quoted(key).isin(list(ids)))
 
 
+def align_by_key(frames, key) -> DataFrame:
+    """Place keyed results side by side: a full outer join of every frame on ``key``."""
+    frames = list(frames)
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.join(other, key, "full")
+    return out
+
+
 def attach_columns(df: DataFrame, other: DataFrame, key: str, columns) -> DataFrame:
     """Replace ``columns`` of ``df`` by those of ``other`` matched on ``key``."""
     return df.drop(*columns).join(other.select(key, *columns), key, "left")

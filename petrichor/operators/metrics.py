@@ -16,6 +16,9 @@ from petrichor.functions.logits import bce_from_logit, predicted_class
 from petrichor.operators.ordering import global_rank, running_totals
 from petrichor.operators.sampling import assign_batches
 
+# Largest per-group table (one row per run and split) that is broadcast to every task.
+MAX_BROADCAST_GROUPS = 1_000_000
+
 
 def usable(df: DataFrame, label: str, value: str | Column) -> DataFrame:
     """Rows with label 0 or 1 and a ranking value neither null nor NaN."""
@@ -111,8 +114,9 @@ def roc_auc_binned(df: DataFrame, label: str, score: str, by, cells: int = 1 <<
     result is exact.
     """
     by = list(by)
-    ranges = df.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    joined = df.join(F.broadcast(ranges), by, "inner")
+    ranges = df.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi")).checkpoint(eager=True)
+    small = ranges.count() <= MAX_BROADCAST_GROUPS
+    joined = df.join(F.broadcast(ranges) if small else ranges, by, "inner")
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(cells))
     cell = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(cells - 1))

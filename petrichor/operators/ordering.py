@@ -69,6 +69,9 @@ def running_totals(
     by = list(by)
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
+    if not by and n > 1:
+        # Without groups the window would otherwise run in one task; give every core a bucket.
+        buckets = max(buckets, min(n, df.sparkSession.sparkContext.defaultParallelism))
     data = _bucketed(df, order_cols[0], buckets, value_range)
 
     within = Window.partitionBy(*by, _BUCKET).orderBy(*_order_exprs(order_cols, descending))

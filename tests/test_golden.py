@@ -199,3 +199,18 @@ def test_cross_entropy_stays_finite(spark):
     df = spark.createDataFrame([("g", 800.0, 0), ("g", -800.0, 1)], "g string, z double, y int")
     loss = metrics.mean_bce(df, "z", "y", ["g"]).collect()[0]["loss"]
     assert math.isfinite(loss) and loss == pytest.approx(800.0)
+
+
+def test_invalid_configuration_refuses_to_start(spark, sf001):
+    from petrichor.plans import text_training
+    checks = {r["config_id"]: r for r in text_training.experiment_config_validation(spark, sf001).collect()}
+    bad = next(c for c, r in checks.items() if not r["valid"])
+    with pytest.raises(ValueError):
+        text_training.sentiment_head_training(spark, sf001, config_id=bad)
+
+
+def test_align_by_key_keeps_every_key(spark):
+    a = spark.createDataFrame([(1, 10), (2, 20)], "k int, a int")
+    b = spark.createDataFrame([(2, 5.0), (3, 6.0)], "k int, b double")
+    rows = sorted(tuple(r) for r in clean.align_by_key([a, b], "k").collect())
+    assert rows == [(1, 10, None), (2, 20, 5.0), (3, None, 6.0)]
