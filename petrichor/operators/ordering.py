@@ -15,6 +15,7 @@ import math
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 ROWS_PER_BUCKET = 2_000_000
 # Largest bucket-offset table that is collected and broadcast; beyond it the
@@ -35,14 +36,25 @@ def _bucketed(df: DataFrame, order: str, buckets: int, value_range) -> DataFrame
         b = F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
         return df.withColumn(_BUCKET, b)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(order, probs, 1.0 / (4 * buckets))
-    splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
     tmp = "_order_as_double"
+    with_num = df.withColumn(tmp, _as_number(df, order))
+    bounds = with_num.approxQuantile(tmp, probs, 1.0 / (4 * buckets))
+    splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=_BUCKET, handleInvalid="keep")
-    out = bucketizer.transform(df.withColumn(tmp, F.col(order).cast("double")))
+    out = bucketizer.transform(with_num)
     return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(tmp)
 
 
+def _as_number(df: DataFrame, name: str) -> Column:
+    """An order-preserving double for numeric, date and timestamp columns."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
+    if isinstance(dtype, DateType):
+        return F.unix_date(F.col(name)).cast("double")
+    return F.col(name).cast("double")
+
+
 def _order_exprs(order_cols, descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
 

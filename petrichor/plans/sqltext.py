@@ -1,4 +1,4 @@
-"""Small builders for the reference SQL kept beside each job (DuckDB dialect)."""
+"""Small builders for the cross-check SQL kept beside each job (DuckDB dialect)."""
 
 from __future__ import annotations
 

@@ -214,3 +214,15 @@ def test_align_by_key_keeps_every_key(spark):
     b = spark.createDataFrame([(2, 5.0), (3, 6.0)], "k int, b double")
     rows = sorted(tuple(r) for r in clean.align_by_key([a, b], "k").collect())
     assert rows == [(1, 10, None), (2, 20, 5.0), (3, None, 6.0)]
+
+
+def test_read_csv_and_tsv_files(spark, tmp_path):
+    from petrichor.sources.files import read_labelled_text, read_weather_csv
+    # A tiny export and sentence file made up for the test.
+    (tmp_path / "w.csv").write_text('Date,Location,MinTemp,RainToday\n2020-01-02,"Port, North",1,Yes\n2020-01-03,Inland,NA,No\n2020-01-04,Inland,3,NA\n')
+    rows = read_weather_csv(spark, str(tmp_path / "w.csv")).orderBy("Date").collect()
+    assert [r["MinTemp"] for r in rows] == [1.0, None, 3.0]
+    assert rows[0]["Location"] == "Port, North" and rows[2]["RainToday"] is None and rows[0]["Sunshine"] is None
+    (tmp_path / "s.tsv").write_text('sentence\tlabel\n"a ""b"" c"\t1\nplain words\t0\n')
+    got = sorted(tuple(r) for r in read_labelled_text(spark, str(tmp_path / "s.tsv")).collect())
+    assert got == [('a "b" c', 1), ("plain words", 0)]

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with cross-check SQL returns the same rows as that SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_cross_check_sql(spark, job, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), sql, data_dir, TABLES)
 

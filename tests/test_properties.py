@@ -132,3 +132,14 @@ def test_fast_and_plain_wordpiece_agree(spark, odd):
     texts += ["", "Ünïcödé ＡＢＣ", "a​b", "x" * 120, "晴れ。雨!", "tab\tsep\nline", "emoji 😀 mix"]
     for t, enc in zip(texts, tok.encode_batch(texts, add_special_tokens=False)):
         assert text_ops.subword_tokens(t, vocab) == enc.tokens, t
+
+
+def test_global_rank_orders_timestamps_and_dates(spark):
+    import datetime as dt
+    base = dt.datetime(2020, 1, 1)
+    rows = [(i, base + dt.timedelta(minutes=(i * 37) % 500), (base + dt.timedelta(days=i % 9)).date()) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp, d date")
+    for col in ("ts", "d"):
+        got = global_rank(df, [col, "id"], rows_per_bucket=29).select("id", "rank")
+        want = df.select("id", F.row_number().over(Window.orderBy(col, "id")).alias("rank"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
