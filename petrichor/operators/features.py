@@ -129,3 +129,62 @@ def standardize(df: DataFrame, columns, fit_on: DataFrame | None = None) -> Data
     """Standardize ``columns`` with statistics from ``fit_on`` (default: ``df`` itself)."""
     model = Standardizer(inputCols=list(columns)).fit(fit_on if fit_on is not None else df)
     return model.transform(df)
+
+
+class SparseColumnFilter(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns which columns are missing in more than ``maxMissing`` of the rows and drops them."""
+
+    maxMissing = Param(Params._dummy(), "maxMissing", "largest missing share kept", typeConverter=TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, maxMissing=0.15):
+        super().__init__()
+        self._setDefault(maxMissing=0.15)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "ColumnDropModel":
+        from petrichor.operators.profile import sparse_columns
+        return ColumnDropModel(dropped=sparse_columns(dataset, self.getOrDefault(self.maxMissing)))
+
+
+class ColumnDropModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Drops the fitted column names (absent names are ignored at transform time)."""
+
+    dropped = Param(Params._dummy(), "dropped", "columns to drop", typeConverter=TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, *, dropped=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.drop(*self.getOrDefault(self.dropped))
+
+
+class OneHotIndicators(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the sorted distinct values of each input column; the model writes 0/1 indicators."""
+
+    @keyword_only
+    def __init__(self, *, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "OneHotIndicatorsModel":
+        import json
+        levels = category_levels(dataset, self.getInputCols())
+        return OneHotIndicatorsModel(inputCols=self.getInputCols(), levels=json.dumps(levels))
+
+
+class OneHotIndicatorsModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces each input column by ``<column>_<value>`` indicators for the fitted values."""
+
+    levels = Param(Params._dummy(), "levels", "fitted values per column, as JSON", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, levels=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        import json
+        return one_hot(dataset, self.getInputCols(), json.loads(self.getOrDefault(self.levels)))

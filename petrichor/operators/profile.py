@@ -52,6 +52,15 @@ def null_fractions(df: DataFrame) -> DataFrame:
     return long.select("column", F.try_divide(F.col("missing"), F.col("rows")).cast("double").alias("fraction"))
 
 
+def rank_columns(profile_df: DataFrame, by: str, rank_col: str = "rank") -> DataFrame:
+    """Number a column profile (one row per input column) largest ``by`` first, ties by column name.
+
+    The window runs over one row per profiled column, never over data rows.
+    """
+    w = Window.orderBy(F.col(by).desc(), F.col("column").asc())
+    return profile_df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
 def missing_report(df: DataFrame, max_missing: float = 0.15) -> DataFrame:
     """Missing count, fraction, drop flag and rank per column, worst first.
 
@@ -62,14 +71,8 @@ def missing_report(df: DataFrame, max_missing: float = 0.15) -> DataFrame:
     long = _missing_long(df).withColumn(
         "fraction", F.try_divide(F.col("missing"), F.col("rows")).cast("double")
     )
-    rank = F.row_number().over(Window.orderBy(F.col("fraction").desc(), F.col("column").asc()))
-    return long.select(
-        "column",
-        "missing",
-        "fraction",
-        (F.col("fraction") > F.lit(max_missing)).alias("dropped"),
-        rank.cast("int").alias("rank"),
-    )
+    flagged = long.select("column", "missing", "fraction", (F.col("fraction") > F.lit(max_missing)).alias("dropped"))
+    return rank_columns(flagged, "fraction")
 
 
 def sparse_columns(df: DataFrame, max_missing: float = 0.15) -> list[str]:

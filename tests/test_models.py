@@ -90,3 +90,15 @@ def test_head_logits_match_numpy(spark):
         x = np.array(r["vec"], dtype=np.float32).astype(np.float64)
         assert out[(1, r["vector_id"])] == pytest.approx(0.1 + 0.5 * x.sum())
         assert out[(2, r["vector_id"])] == pytest.approx(-x.sum())
+
+
+def test_fitted_encoders_round_trip(spark, tmp_path):
+    from pyspark.ml import Pipeline
+    from petrichor.operators.features import OneHotIndicators, SparseColumnFilter
+    df = spark.createDataFrame([(1, "N", None), (2, None, None), (3, "E", 1.0), (4, "N", None)], "k int, b string, s double")
+    model = Pipeline(stages=[SparseColumnFilter(maxMissing=0.3), OneHotIndicators(inputCols=["b"])]).fit(df)
+    path = str(tmp_path / "encoders")
+    model.write().overwrite().save(path)
+    out = PipelineModel.load(path).transform(df).orderBy("k")
+    assert out.columns == ["k", "b_E", "b_N"]
+    assert [tuple(r) for r in out.collect()] == [(1, 0, 1), (2, 0, 0), (3, 1, 0), (4, 0, 1)]
