@@ -95,11 +95,10 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def _values_long(df: DataFrame, columns) -> DataFrame:
-    """(column, value) pairs of the non-missing values of the given float columns."""
+    """(column index, value) pairs of the non-missing values of the given float columns."""
     fields = float_fields(df, columns)
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column"), present(f).cast("double").alias("value"))
-                      for f in fields])
-    return df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    pairs = ", ".join(f"named_struct('column', {i}, 'value', CAST({present_sql(f)} AS DOUBLE))" for i, f in enumerate(fields))
+    return df.selectExpr(f"inline(array({pairs}))").where(F.col("value").isNotNull())
 
 
 def _moments(df: DataFrame, columns, approx_accuracy=None) -> DataFrame:
@@ -164,9 +163,10 @@ def describe(df: DataFrame, columns=None, exact: bool = True, accuracy: int = 10
     names = [f.name for f in float_fields(df, columns)]
     if exact:
         moments = _moments(df, names)
+        index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column string")
         qs = exact_quantiles(_values_long(df, names)).select(
-            "column", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
-        )
+            F.col("column").alias("i"), F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
+        ).join(F.broadcast(index), "i").drop("i")
         out = moments.join(F.broadcast(qs), "column", "left")
     else:
         out = _moments(df, names, approx_accuracy=accuracy).select(
