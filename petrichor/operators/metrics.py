@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from petrichor.functions.logits import bce_from_logit, predicted_class
 from petrichor.operators.ordering import global_rank, running_totals
 from petrichor.operators.sampling import assign_batches
+from petrichor.session import materialize
 
 # Largest per-group table (one row per run and split) that is broadcast to every task.
 MAX_BROADCAST_GROUPS = 1_000_000
@@ -83,7 +84,7 @@ def score_counts(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
 
 def cumulative_counts(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
     """Per group and distinct score s (descending): pos, neg, tp and fp of ``score >= s``."""
-    counts = score_counts(df, label, score, by).checkpoint(eager=True)
+    counts = materialize(score_counts(df, label, score, by))
     return running_totals(counts, "score", {"pos": "tp", "neg": "fp"}, by=by, descending=True)
 
 
@@ -114,7 +115,7 @@ def roc_auc_binned(df: DataFrame, label: str, score: str, by, cells: int = 1 <<
     result is exact.
     """
     by = list(by)
-    ranges = df.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi")).checkpoint(eager=True)
+    ranges = materialize(df.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi")))
     small = ranges.count() <= MAX_BROADCAST_GROUPS
     joined = df.join(F.broadcast(ranges) if small else ranges, by, "inner")
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(cells))
@@ -134,7 +135,7 @@ def roc_curve(df: DataFrame, label: str, score: str, by, drop_intermediate: bool
     equi-join on the distinct-score rank, not by a window across the group.
     """
     by = list(by)
-    cum = cumulative_counts(df, label, score, by).checkpoint(eager=True)
+    cum = materialize(cumulative_counts(df, label, score, by))
     ranked = global_rank(cum, "score", by=by, rank_col="_i", descending=True)
     totals = ranked.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max("_i").alias("_last"))
     nxt = ranked.select(*by, (F.col("_i") - 1).alias("_i"), F.col("pos").alias("_npos"), F.col("neg").alias("_nneg"))

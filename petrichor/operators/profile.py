@@ -14,6 +14,7 @@ from petrichor.functions.missing import (
     float_fields, is_missing, missing_sql, present, present_sql, quoted, sql_name, sql_string,
 )
 from petrichor.operators.ordering import running_totals
+from petrichor.session import materialize
 
 
 def _explode_structs(df: DataFrame, structs) -> DataFrame:
@@ -123,7 +124,7 @@ def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), group: str = "colu
     two neighbours of each position are picked with a broadcast of the small
     position table.
     """
-    counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("k")).checkpoint(eager=True)
+    counts = materialize(long.groupBy(group, value).agg(F.count(F.lit(1)).alias("k")))
     cum = running_totals(counts, value, {"k": "upto"}, by=[group])
     cum = cum.withColumn("start", F.col("upto") - F.col("k"))
     sizes = counts.groupBy(group).agg(F.sum("k").alias("n"))

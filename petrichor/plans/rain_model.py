@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from petrichor.operators import clean, features, forest, metrics, profile, sampling
 from petrichor.operators.upsert import merge_latest
-from petrichor.session import checkpoint_root, fresh_work_path
+from petrichor.session import checkpoint_root, fresh_work_path, materialize
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import IDENTIFIER_COLUMNS, KEY, RAIN_FLAG_COLUMNS, STATION_DAY, TARGET, WIND_COLUMNS
 
@@ -27,7 +27,7 @@ def build_features(observations: DataFrame, test_size: float = 0.3, seed: int =
                    max_missing: float = 0.15) -> DataFrame:
     """obs_id, split, RainTomorrow (0/1) and numeric feature columns, one row per current observation."""
     current = merge_latest(observations.limit(0), observations, STATION_DAY, ["ingested_at", KEY])
-    current = current.checkpoint(eager=True)
+    current = materialize(current)
     sparse = profile.sparse_columns(current, max_missing)
     kept = clean.drop_columns(current.drop(*sparse), IDENTIFIER_COLUMNS).drop(*METADATA_COLUMNS)
     winds = [c for c in WIND_COLUMNS if c in kept.columns]
@@ -107,7 +107,7 @@ def predict_rain_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the whole pipeline on each of three stratified contiguous folds."""
     table = weather_feature_build(spark, data_dir)
-    folded = sampling.stratified_folds(table, KEY, TARGET, 3).checkpoint(eager=True)
+    folded = materialize(sampling.stratified_folds(table, KEY, TARGET, 3))
     rows = forest.cross_validate(folded, feature_columns(table), TARGET, "fold", 3)
     return spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
 
@@ -136,7 +136,7 @@ def rain_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_work_path(spark, "runs", "rain_forecast")
     save_model(model, f"{out}/model")
     scored = forest.class1_probability(model, table).select(KEY, "split", TARGET, "probability")
-    scored = scored.withColumn("pred", forest.predicted()).checkpoint(eager=True)
+    scored = materialize(scored.withColumn("pred", forest.predicted()))
     by = ["split"]
     conf = metrics.confusion(scored, TARGET, "pred", by).collect()
     figures = {r["split"]: r for r in conf}

@@ -49,3 +49,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
