@@ -29,3 +29,46 @@ def merge_latest(current: DataFrame, deliveries: DataFrame, key, order) -> DataF
     and a delivery older than the current row changes nothing.
     """
     return latest_per_key(current.unionByName(deliveries), key, order)
+
+
+def _snapshots(spark, root: str) -> list[int]:
+    """Numbers of the complete snapshots (folders ``v=<n>`` with a _SUCCESS marker) under ``root``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(conf)
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+    return sorted(found)
+
+
+def read_current(spark, root: str, schema=None):
+    """The newest complete snapshot under ``root``, or None when there is none yet."""
+    versions = _snapshots(spark, root)
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root}/v={versions[-1]:06d}")
+
+
+def upsert_snapshot(spark, deliveries: DataFrame, root: str, key, order) -> DataFrame:
+    """Merge deliveries into the current table kept under ``root`` and return the new current table.
+
+    Each run writes a new complete snapshot ``v=<n+1>`` from the newest one and
+    the deliveries; earlier snapshots are left as they are, so a run that dies
+    part-way leaves the current table untouched and can simply be repeated.
+    """
+    current = read_current(spark, root, deliveries.schema)
+    if current is None:
+        current = deliveries.limit(0)
+    merged = merge_latest(current.select(*deliveries.columns), deliveries, key, order)
+    versions = _snapshots(spark, root)
+    target = f"{root}/v={(versions[-1] + 1 if versions else 1):06d}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrichor.operators.upsert import merge_latest
+from petrichor.operators.upsert import upsert_snapshot
 from petrichor.session import work_path
 from petrichor.sources import landed
-from petrichor.sources.store import write_partitioned
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import EXPORT_COLUMNS, KEY, NUMERIC_COLUMNS, STATION_DAY
 
@@ -34,12 +33,16 @@ def sentence_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every delivery into the current table (one row per station and day, latest wins)."""
+    """Merge the deliveries into the current observation table (one row per station and day, latest wins).
+
+    The current table lives under the shared folder as numbered snapshots; a
+    repeated run merges the same deliveries into the newest snapshot and gets
+    the same table back.
+    """
     deliveries = read_table(spark, data_dir, "weather_obs")
-    path = work_path(spark, "tables", "current_observations")
-    empty = deliveries.limit(0)
-    current = merge_latest(empty, deliveries, STATION_DAY, ["ingested_at", KEY])
-    return write_partitioned(current, path).select(*deliveries.columns)
+    root = work_path(spark, "tables", "current_observations")
+    current = upsert_snapshot(spark, deliveries, root, STATION_DAY, ["ingested_at", KEY])
+    return current.select(*deliveries.columns)
 
 
 CURRENT_OBSERVATIONS_SQL = """

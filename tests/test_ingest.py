@@ -133,3 +133,24 @@ def test_upsert_laws(spark, sf001):
 
     assert rows(once) == rows(stepwise) == rows(again)
     assert once.count() == obs.select(*key).distinct().count()
+
+
+def test_snapshot_upsert_repeats_and_batches(spark, sf001):
+    import uuid
+
+    from petrichor.operators.upsert import read_current, upsert_snapshot
+    from petrichor.session import work_path
+    obs = read_table(spark, sf001, "weather_obs")
+    key, order = ["station_id", "Date"], ["ingested_at", "obs_id"]
+
+    def rows(df):
+        return sorted(map(repr, map(tuple, df.select(*obs.columns).collect())))
+
+    whole = work_path(spark, "tests", uuid.uuid4().hex)
+    first = rows(upsert_snapshot(spark, obs, whole, key, order))
+    again = rows(upsert_snapshot(spark, obs, whole, key, order))
+    assert first == again == rows(read_current(spark, whole))
+    parts = work_path(spark, "tests", uuid.uuid4().hex)
+    late, early = obs.randomSplit([0.5, 0.5], seed=9)
+    upsert_snapshot(spark, late, parts, key, order)
+    assert rows(upsert_snapshot(spark, early, parts, key, order)) == first
