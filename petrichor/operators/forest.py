@@ -58,7 +58,7 @@ def scaler_state(model: PipelineModel) -> list[tuple[str, float, float]]:
 
 def class1_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:
     """Add the forest's probability of class 1 (and drop the model's working columns)."""
-    scored = model.transform(df)
+    scored = model.transform(spread(df))
     return scored.withColumn(out, vector_to_array(F.col("_probability"))[1]).drop(
         "_features", "_probability", "_raw", "_prediction")
 
