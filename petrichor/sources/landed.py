@@ -61,39 +61,51 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], double_columns: list[s
     its field count differs from the header's, a date is not yyyy-mm-dd, or a
     double cell is neither a decimal number nor a missing marker.
     """
+    header_names = _cells(csv_fields(F.col("line"))[0])
     headers = lines.where(F.col("line_no") == 1).select(
-        "path", F.transform(_cells(csv_fields(F.col("line"))[0]), lambda f: F.trim(f)).alias("_header"))
+        "path", F.transform(header_names, lambda f: F.trim(f)).alias("_header"))
+    # Per file, once: the field count and each wanted column's 1-based position (0 when absent).
+    headers = headers.select(
+        "path", F.size("_header").alias("_width"),
+        *[F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(columns)])
     data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(_BLANK))
     fields, well_formed = csv_fields(F.col("line"))
-    data = data.select("path", "line_no", "line", _cells(fields).alias("_cells"), well_formed.alias("_ok_quotes"))
+    data = data.select("path", "line_no", "line", fields.alias("_fields"), well_formed.alias("_ok_quotes"))
     joined = data.join(_maybe_broadcast(headers, MAX_BROADCAST_FILES), "path", "inner")
 
-    names = F.array(*[F.lit(n) for n in columns])
-    raw_values = F.transform(names, lambda n: F.when(
-        F.array_position(F.col("_header"), n) > 0,
-        F.try_element_at(F.col("_cells"), F.array_position(F.col("_header"), n).cast("int"))))
-    values = F.transform(raw_values, lambda v: F.when(~F.trim(v).isin(*NULL_MARKERS), F.trim(v)))
-    staged = joined.select("path", "line_no", "line", "_cells", "_header", "_ok_quotes",
-                           raw_values.alias("_raw"), values.alias("_val"))
-
-    typed, checks = [], [
-        (~F.col("_ok_quotes"), F.lit("quoting")),
-        (F.size("_cells") != F.size("_header"), F.lit("field_count")),
-    ]
+    picked = []
+    for i in range(len(columns)):
+        pos = F.col(f"_p{i}")
+        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+        quoted_cell = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+        unq = F.when(quoted_cell, F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')).otherwise(raw)
+        picked.append(unq.alias(f"_u{i}"))
+    staged = joined.select("path", "line_no", "line", "_ok_quotes", F.size("_fields").alias("_n"), "_width", *picked)
+
+    # Stage 2: trimmed values with missing markers as null, and one flag per check.
+    cleaned, flags = [], [(~F.col("_ok_quotes")).alias("_bad_quotes"), (F.col("_n") != F.col("_width")).alias("_bad_width")]
     for i, name in enumerate(columns):
-        v = F.col("_val")[i]
+        u = F.col(f"_u{i}")
+        v = F.when(~F.trim(u).isin(*NULL_MARKERS), F.trim(u))
+        cleaned.append(v.alias(f"_v{i}"))
+    staged = staged.select("path", "line_no", "line", *[f"_u{i}" for i in range(len(columns))], *flags, *cleaned)
+
+    typed, checks = [], [(F.col("_bad_quotes"), "quoting"), (F.col("_bad_width"), "field_count")]
+    for i, name in enumerate(columns):
+        v = F.col(f"_v{i}")
         if name in double_columns:
-            checks.append((v.isNotNull() & ~v.rlike(_DECIMAL), F.lit(f"number:{name}")))
-            typed.append(F.when(v.rlike(_DECIMAL), v.try_cast("double")).alias(name))
+            ok = v.rlike(_DECIMAL)
+            checks.append((v.isNotNull() & ~ok, f"number:{name}"))
+            typed.append(F.when(ok, v.try_cast("double")).alias(name))
         elif name in date_columns:
             parsed = F.when(v.rlike(_ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
-            checks.append((parsed.isNull(), F.lit(f"date:{name}")))
+            checks.append((parsed.isNull(), f"date:{name}"))
             typed.append(parsed.alias(name))
         else:
-            typed.append(F.when(F.col("_val")[i].isNotNull(), F.col("_raw")[i]).alias(name))
-    reason = F.lit(None).cast("string")
-    for bad, why in reversed(checks):
-        reason = F.when(bad, why).otherwise(reason)
+            typed.append(F.when(v.isNotNull(), F.col(f"_u{i}")).alias(name))
+    # Stage 3: the first failed check names the reason.
+    failed = F.array(*[F.when(bad, F.lit(why)) for bad, why in checks])
+    reason = F.try_element_at(F.filter(failed, lambda x: x.isNotNull()), F.lit(1))
     joined = staged
     return joined.select("path", "line_no", reason.alias("reason"), "line", *typed)
 
