@@ -1,8 +1,7 @@
 """Session settings and the shared work folder.
 
 Jobs that write tables, models or streaming checkpoints place them under the
-folder the cluster names in ``spark.checkpoint.dir``. The library never picks
-a machine-local folder on its own.
+folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,20 +24,11 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from the SparkContext, then from ``spark.checkpoint.dir``; the context
-    is pointed at the configured folder when only the setting is present.
+    This is the folder ``spark.checkpoint.dir`` names, so a later application
+    finds what an earlier one stored; where it is unset, the session's warehouse
+    folder is used.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir().rstrip("/")
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -51,7 +41,19 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def stored(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared one and return the table read back.
+
+    Later passes read only the columns they need, survive lost executors and know the table's size.
+    """
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
