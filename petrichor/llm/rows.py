@@ -21,7 +21,7 @@ def keep_where(docs: DataFrame, decisions: DataFrame, condition: str | Column) -
     document must have a decision.
     """
     decided = stored(decisions.select("doc_id", "text_key", (condition if isinstance(condition, Column) else F.expr(condition)).alias("keep")), "decisions")
-    kept, dropped = decided.agg(F.count_if("keep"), F.count_if("NOT keep")).first()
+    kept, dropped = decided.agg(F.count_if("keep"), F.count_if(~F.col("keep"))).first()
     by_kept = kept < dropped
     listed = stored(decided.where(F.col("keep") == by_kept).select(F.col("doc_id").alias("listed_id"), F.col("text_key").alias("listed_key")), "listed")
     same = docs["doc_id"].eqNullSafe(listed["listed_id"]) & (text_key(docs["text"]) == listed["listed_key"])
