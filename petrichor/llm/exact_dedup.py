@@ -29,7 +29,7 @@ def frequent_copies(rows: DataFrame) -> DataFrame:
     sketches = rows.groupBy((F.spark_partition_id() % SKETCHES).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(digest, {TRACKED})").alias("sketch"))
     # Grouped by a constant, since a partition without sketches cannot take part in the merge.
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    merged = sketches.withColumn("all", F.lit(0)).groupBy("all").agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
     proposed = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED}))")
     proposed = proposed.where("count > 1").select(F.col("item").alias("digest"))
     return rows.join(F.broadcast(proposed), "digest").groupBy("digest").agg(
