@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of letters and digits, or one character that is neither nor white space.
-WORD_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
+WORD_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\p{IsWhite_Space}]"
 
 CLS, SEP, PAD, UNK = "[CLS]", "[SEP]", "[PAD]", "[UNK]"
 

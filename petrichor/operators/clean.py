@@ -12,17 +12,15 @@ from petrichor.operators.profile import sparse_columns
 def once_per_key(df: DataFrame, key, columns=None) -> DataFrame:
     """Keep one row per key value, for tables whose rows equal in key are exact copies.
 
-    The wanted columns are projected first, rows are hash-partitioned by the
-    key, and copies collapse in a hash aggregate inside that partitioning; the
-    result stays partitioned by the key, so later grouping or joining on it
-    needs no further shuffle.
+    The wanted columns are projected first, and copies collapse within each task
+    before the shuffle, so a record that was sent very often does not fill one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = list(columns) if columns is not None else df.columns
     for k in keys:
         if k not in cols:
             cols = [k] + cols
-    return df.select(*[quoted(c) for c in cols]).repartition(*[quoted(k) for k in keys]).distinct()
+    return df.select(*[quoted(c) for c in cols]).distinct()
 
 
 def drop_sparse_columns(df: DataFrame, max_missing: float = 0.15) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrichor.operators.upsert import upsert_snapshot
-from petrichor.session import work_path
+from petrichor.session import fresh_work_path, work_path
 from petrichor.sources import landed
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import EXPORT_COLUMNS, KEY, NUMERIC_COLUMNS, STATION_DAY
@@ -32,15 +32,14 @@ def sentence_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.select("path", "line_no", "split", "sentence", "label")
 
 
-def weather_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_observation_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the deliveries into the current observation table (one row per station and day, latest wins).
 
-    The current table lives under the shared folder as numbered snapshots; a
-    repeated run merges the same deliveries into the newest snapshot and gets
-    the same table back.
+    ``table`` is the folder that holds the current table as numbered snapshots; merging the
+    same deliveries again gives the same table. Without it the deliveries start a new table.
     """
     deliveries = read_table(spark, data_dir, "weather_obs")
-    root = work_path(spark, "tables", "current_observations")
+    root = table or fresh_work_path(spark, "tables", "current_observations")
     current = upsert_snapshot(spark, deliveries, root, STATION_DAY, ["ingested_at", KEY])
     return current.select(*deliveries.columns)
 

@@ -20,12 +20,12 @@ def sentences(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
 
 def normalized_text(c: Column) -> Column:
     """Trimmed text with each inner run of white space replaced by one space; '' becomes null."""
-    t = F.trim(F.regexp_replace(c, r"\s+", " "))
+    t = F.trim(F.regexp_replace(c, r"\p{IsWhite_Space}+", " "))
     return F.when(t != "", t)
 
 
 _DEDUP = "WITH d AS (SELECT * FROM labelled_sentences QUALIFY row_number() OVER (PARTITION BY sentence_id) = 1)"
-_NORM_SQL = "nullif(trim(regexp_replace(sentence, '\\s+', ' ', 'g')), '')"
+_NORM_SQL = "nullif(trim(regexp_replace(sentence, '[\\s\\x0B\\x{85}\\p{Z}]+', ' ', 'g')), '')"
 
 
 def row_counts_by_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ VAL_MAXLEN = 50
 
 _DEDUP = ("WITH d AS (SELECT * FROM labelled_sentences WHERE sentence IS NOT NULL "
           "QUALIFY row_number() OVER (PARTITION BY sentence_id) = 1)")
-_WORDS_SQL = "regexp_extract_all(lower(sentence), '[\\p{L}\\p{N}]+|[^\\p{L}\\p{N}\\s]')"
+_WORDS_SQL = "regexp_extract_all(lower(sentence), '[\\p{L}\\p{N}]+|[^\\p{L}\\p{N}\\s\\x0B\\x{85}\\p{Z}]')"
 _WRAPPED_SQL = f"list_concat(['[CLS]'], {_WORDS_SQL}, ['[SEP]'])"
 
 
