@@ -18,8 +18,6 @@ SHARE = 1.5
 MOST_REPEATS = 2
 #: Parts that the mix is written in.
 SHARDS = 64
-#: Parts of a shard that are shuffled in tasks of their own.
-SLICES = 64
 
 
 def word_count(text: str = "text"):
@@ -101,14 +99,14 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents that the mix takes, each as often as it takes it, shuffled within their shards.
 
-    Keeps the columns of ``docs``. Rows that agree in id and text share one decision.
+    Keeps the columns of ``docs``. Rows that agree in id and text share one decision. The texts are shuffled once, by a
+    hash of id and text, which spreads every shard over all tasks; each task then orders its part of every shard at random.
     """
     names = docs.columns
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), "doc_id", text_key().alias("key"))
     plan = mix_sources(docs.select("doc_id", "source", text_key().alias("key"), word_count().alias("size")), seed=seed)
     plan = plan.where("copies > 0").groupBy("doc_id", "key").agg(F.max("shards").alias("shards"))
-    matched = keyed.alias("d").join(plan.alias("p"), F.expr("d.doc_id <=> p.doc_id AND d.key = p.key"))
+    matched = keyed.alias("d").join(plan.hint("merge").alias("p"), F.expr("d.doc_id <=> p.doc_id AND d.key = p.key"))
     dealt = matched.select("doc", "d.doc_id", F.posexplode("shards").alias("nth", "shard"))
     dealt = dealt.withColumn("order", F.xxhash64(F.lit(seed + 1), "doc_id", "nth"))
-    dealt = dealt.repartition("shard", F.pmod("order", F.lit(SLICES)))
     return dealt.sortWithinPartitions("shard", "order").select("doc.*")

@@ -10,7 +10,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrichor.llm.rows import keep_where, text_key
 from petrichor.session import stored
 from petrichor.sources.tables import read_table
 
@@ -101,32 +100,43 @@ def base_failed() -> Column:
     return F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> DataFrame:
-    """A row per document of ``docs`` (``doc_id``, ``text``) with its rule statistics and verdict.
+def score_with(forest: np.ndarray | None) -> Column:
+    """The anomaly score of a row with the ``STATISTICS``; 0 without a forest."""
+    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for part in parts:
+            yield pd.Series(anomaly(forest, features(part)) if forest is not None else np.zeros(len(part)))
+
+    return F.pandas_udf(score, "double")(F.struct(*STATISTICS))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> tuple[DataFrame, np.ndarray | None, float]:
+    """Statistics and scores of all documents (``doc_id``, ``text``), the forest, and the highest score that passes.
 
     The forest is fitted on at most ``TREES * ROWS_PER_TREE`` documents that pass the fixed limits, picked by a hash of the
     text. All documents are scored. The threshold comes from every labelled document (``labels``: ``doc_id``,
     ``quality`` 0 or 1): the lowest one at which at most ``good_loss`` of the good ones score higher. Without
-    good labels the forest rejects nothing. Adds ``text_key``, ``base_failed``, ``score`` and ``kept``; missing texts
-    count as empty and fail, repeated rows get equal verdicts.
+    good labels the forest rejects nothing.
     """
     statistics = F.pandas_udf(statistics_of, ", ".join(f"{name} long" for name in STATISTICS))
-    measured = docs.select("doc_id", text_key().alias("text_key"), statistics("text").alias("s"))
+    measured = docs.select("doc_id", F.xxhash64("text").alias("text_key"), statistics("text").alias("s"))
     measured = stored(measured.select("doc_id", "text_key", "s.*").withColumn("base_failed", base_failed()), "quality")
     sample = measured.where("NOT base_failed").orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas()
     forest = fit_forest(features(sample)) if len(sample) else None
-
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        for part in parts:
-            yield pd.Series(anomaly(forest, features(part)) if forest is not None else np.zeros(len(part)))
-
-    scored = stored(measured.withColumn("score", score(F.struct(*STATISTICS))), "quality-scores")
+    scored = stored(measured.withColumn("score", score_with(forest)), "quality-scores")
     good = labels.where("quality = 1").select("doc_id").distinct()
     steps = scored.where("NOT base_failed").join(good, "doc_id").groupBy(F.ceil(F.col("score") * 1000).alias("step")).count().toPandas()
     steps = steps.sort_values("step", ascending=False)
     allowed = steps[steps["count"].cumsum() > good_loss * steps["count"].sum()]
     threshold = allowed["step"].iloc[0] / 1000 if len(allowed) else 1.0
+    return scored, forest, float(threshold)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> DataFrame:
+    """A row per document of ``docs`` with its statistics, ``base_failed``, ``score`` and ``kept``.
+
+    Missing texts count as empty and fail; repeated rows get equal verdicts.
+    """
+    scored, _, threshold = fit_quality(docs, labels, good_loss)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") <= threshold))
 
 
@@ -137,5 +147,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    return keep_where(docs, judge_quality(docs, labels), "kept")
+    """The documents that pass, with all their columns.
+
+    A verdict depends on the text alone, so each one is reached again where the text lies, and no text is shuffled.
+    """
+    _, forest, threshold = fit_quality(docs, labels)
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.pandas_udf(
+        statistics_of, ", ".join(f"{name} long" for name in STATISTICS))("text").alias("s")).select("doc", "s.*")
+    return packed.where(~base_failed()).withColumn("score", score_with(forest)).where(F.col("score") <= threshold).select("doc.*")
