@@ -29,13 +29,19 @@ def rule_statistics(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = text.encode("utf-8", "replace").split()
     lines = [line for line in text.split("\n") if line.strip(SPACE)]
-    repeated = 0
-    if len(words) > 3:
-        ids = pd.factorize(np.array(words, dtype=object))[0].astype(np.int64)
-        pairs = np.unique(ids[:-1] * len(words) + ids[1:], return_inverse=True)[1]
-        _, runs, counts = np.unique(pairs[:-1] * len(words) + ids[2:], return_inverse=True, return_counts=True)
-        twice = np.flatnonzero(counts[runs] > 1)
-        repeated = np.unique(np.concatenate([twice, twice + 1, twice + 2])).size
+    repeated, n = 0, len(words)
+    if n > 3:
+        first: dict[bytes, int] = {}
+        ids = np.fromiter(map(first.setdefault, words, range(n)), np.int64, n)
+        pairs = ids[:-1] * n + ids[1:]
+        if n > 2**21 - 1:  # three ids no longer fit into 64 bits
+            pairs = np.unique(pairs, return_inverse=True)[1]
+        runs = pairs[:-1] * n + ids[2:]
+        ordered = np.sort(runs)
+        again = ordered[1:][ordered[1:] == ordered[:-1]]
+        if again.size:
+            twice = np.flatnonzero(np.isin(runs, again))
+            repeated = np.unique(np.concatenate([twice, twice + 1, twice + 2])).size
     return (
         len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, "#*$%&|<>")),
         len(lines) - len(set(lines)), repeated, sum(map(bytes.isupper, words)), text.count("!") + text.count("?"),
@@ -109,26 +115,30 @@ def score_with(forest: np.ndarray | None) -> Column:
     return F.pandas_udf(score, "double")(F.struct(*STATISTICS))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> tuple[DataFrame, np.ndarray | None, float]:
-    """Statistics and scores of all documents (``doc_id``, ``text``), the forest, and the highest score that passes.
+def measured(docs: DataFrame, *columns: Column) -> DataFrame:
+    """A stored table with ``doc_id``, ``text_key``, the ``STATISTICS``, ``base_failed`` and the given columns of ``docs``."""
+    statistics = F.pandas_udf(statistics_of, ", ".join(f"{name} long" for name in STATISTICS))("text")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), statistics.alias("s"), *columns)
+    return stored(rows.select("doc_id", "text_key", "s.*", *rows.columns[3:]).withColumn("base_failed", base_failed()), "quality")
+
+
+def fit_quality(rows: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> tuple[DataFrame, np.ndarray | None, float]:
+    """The ``measured`` rows with their scores, the forest, and the highest score that passes.
 
     The forest is fitted on at most ``TREES * ROWS_PER_TREE`` documents that pass the fixed limits, picked by a hash of the
     text. All documents are scored. The threshold comes from every labelled document (``labels``: ``doc_id``,
     ``quality`` 0 or 1): the lowest one at which at most ``good_loss`` of the good ones score higher. Without
     good labels the forest rejects nothing.
     """
-    statistics = F.pandas_udf(statistics_of, ", ".join(f"{name} long" for name in STATISTICS))
-    measured = docs.select("doc_id", F.xxhash64("text").alias("text_key"), statistics("text").alias("s"))
-    measured = stored(measured.select("doc_id", "text_key", "s.*").withColumn("base_failed", base_failed()), "quality")
-    sample = measured.where("NOT base_failed").orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas()
+    rows = rows.select("doc_id", "text_key", *STATISTICS, "base_failed")
+    sample = rows.where("NOT base_failed").orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas()
     forest = fit_forest(features(sample)) if len(sample) else None
-    scored = stored(measured.withColumn("score", score_with(forest)), "quality-scores")
+    scored = stored(rows.withColumn("score", score_with(forest)), "quality-scores")
     good = labels.where("quality = 1").select("doc_id").distinct()
     steps = scored.where("NOT base_failed").join(good, "doc_id").groupBy(F.ceil(F.col("score") * 1000).alias("step")).count().toPandas()
     steps = steps.sort_values("step", ascending=False)
     allowed = steps[steps["count"].cumsum() > good_loss * steps["count"].sum()]
-    threshold = allowed["step"].iloc[0] / 1000 if len(allowed) else 1.0
-    return scored, forest, float(threshold)
+    return scored, forest, float(allowed["step"].iloc[0] / 1000 if len(allowed) else 1.0)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> DataFrame:
@@ -136,7 +146,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LO
 
     Missing texts count as empty and fail; repeated rows get equal verdicts.
     """
-    scored, _, threshold = fit_quality(docs, labels, good_loss)
+    scored, _, threshold = fit_quality(measured(docs), labels, good_loss)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") <= threshold))
 
 
@@ -149,9 +159,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns.
 
-    A verdict depends on the text alone, so each one is reached again where the text lies, and no text is shuffled.
+    Each document is stored beside its statistics, so texts are measured once and never shuffled.
     """
-    _, forest, threshold = fit_quality(docs, labels)
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.pandas_udf(
-        statistics_of, ", ".join(f"{name} long" for name in STATISTICS))("text").alias("s")).select("doc", "s.*")
-    return packed.where(~base_failed()).withColumn("score", score_with(forest)).where(F.col("score") <= threshold).select("doc.*")
+    rows = measured(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    _, forest, threshold = fit_quality(rows, labels)
+    return rows.where("NOT base_failed").withColumn("score", score_with(forest)).where(F.col("score") <= threshold).select("doc.*")
