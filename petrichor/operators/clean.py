@@ -46,51 +46,20 @@ def drop_incomplete_rows(df: DataFrame, columns=None) -> DataFrame:
     return df.where(cond)
 
 
-MAX_PREVIEW_GROUPS = 100_000
-
-
 def first_rows(df: DataFrame, key: str, n: int = 5, by=()) -> DataFrame:
     """The rows holding the ``n`` smallest distinct key values (per ``by`` group), copies once.
 
-    Up to ``n`` passes each find, per group, the smallest key above the last
-    one found: a plain ``min`` aggregate with map-side combine, whose filter
-    reaches the scan. The wanted rows are then selected by key and their
-    copies collapse in a hash aggregate, so no task ever holds more than a
-    partition's share of the input, however many copies one key has.
+    One pass over the keys finds the wanted ones, with at most ``n`` per group and task shuffled to
+    the next step; the rows are then selected by key. Rows without a key or group are left out.
     """
-    by = list(by)
-    k = quoted(key)
-    if not by:
-        last, keys = None, []
-        for _ in range(n):
-            cand = df if last is None else df.where(k > F.lit(last))
-            value = cand.agg(F.min(k)).collect()[0][0]
-            if value is None:
-                break
-            keys.append(value)
-            last = value
-        if not keys:
-            return df.limit(0)
-        return df.where(k <= F.lit(last)).distinct()
-    spark = df.sparkSession
-    bound = None
-    for _ in range(n):
-        cand = df if bound is None else df.join(F.broadcast(bound), by, "inner").where(k > F.col("_upto")).drop("_upto")
-        step = cand.groupBy(*[quoted(b) for b in by]).agg(F.min(k).alias("_next"))
-        rows = step.limit(MAX_PREVIEW_GROUPS + 1).collect()
-        if len(rows) > MAX_PREVIEW_GROUPS:
-            raise ValueError(f"more than {MAX_PREVIEW_GROUPS} groups to preview")
-        if not rows:
-            break
-        found = spark.createDataFrame(rows, step.schema)
-        if bound is None:
-            bound = found.withColumnRenamed("_next", "_upto")
-        else:
-            bound = bound.join(found, by, "left").select(*by, F.coalesce("_next", "_upto").alias("_upto"))
-        bound = spark.createDataFrame(bound.collect(), bound.schema)
-    if bound is None:
-        return df.limit(0)
-    return df.join(F.broadcast(bound), by, "inner").where(k <= F.col("_upto")).drop("_upto").distinct()
+    names = [*by, key]
+    keys = df.select(*[quoted(c).alias(c) for c in names]).dropna(subset=names).distinct()
+    if by:
+        nth = F.row_number().over(Window.partitionBy(*[quoted(c) for c in by]).orderBy(quoted(key)))
+        keys = keys.withColumn("_nth", nth).where(F.col("_nth") <= n).drop("_nth")
+    else:
+        keys = keys.orderBy(quoted(key)).limit(n)
+    return df.join(keys, names, "left_semi").select(*[quoted(c) for c in df.columns]).distinct()
 
 
 def lookup_rows(df: DataFrame, key: str, ids) -> DataFrame:

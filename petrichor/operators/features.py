@@ -19,18 +19,10 @@ from pyspark.sql import functions as F
 from petrichor.functions.flags import text_or_missing, yes_no_flag
 from petrichor.functions.missing import nan_to_null, quoted
 
-MAX_CATEGORIES = 10_000
-
-
-def category_levels(df: DataFrame, columns, max_categories: int = MAX_CATEGORIES) -> dict:
-    """Distinct non-null values per column, sorted; refuses more than ``max_categories``."""
-    aggs = [F.array_sort(F.collect_set(quoted(c))).alias(c) for c in columns]
-    caps = [F.approx_count_distinct(quoted(c)).alias(f"n_{c}") for c in columns]
-    sizes = df.agg(*caps).collect()[0]
-    for c in columns:
-        if sizes[f"n_{c}"] > max_categories:
-            raise ValueError(f"{c} has about {sizes[f'n_{c}']} categories, over {max_categories}")
-    row = df.agg(*aggs).collect()[0]
+
+def category_levels(df: DataFrame, columns) -> dict:
+    """Distinct non-null values per column, sorted; each becomes a column of its own when encoded."""
+    row = df.agg(*[F.array_sort(F.collect_set(quoted(c))).alias(c) for c in columns]).collect()[0]
     return {c: list(row[c]) for c in columns}
 
 

@@ -17,9 +17,6 @@ from petrichor.operators.ordering import global_rank, running_totals
 from petrichor.operators.sampling import assign_batches
 from petrichor.session import materialize
 
-# Largest per-group table (one row per run and split) that is broadcast to every task.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 
 def usable(df: DataFrame, label: str, value: str | Column) -> DataFrame:
     """Rows with label 0 or 1 and a ranking value neither null nor NaN."""
@@ -94,36 +91,37 @@ def roc_auc(df: DataFrame, label: str, score: str, by=()) -> DataFrame:
     ``AUC = sum_s neg_s * (positives above s + pos_s / 2) / (P * N)``.
     """
     cum = cumulative_counts(df, label, score, by)
-    above = F.col("tp") - F.col("pos")
-    part = F.col("neg").cast("double") * (above.cast("double") + F.col("pos").cast("double") / 2)
-    agg = cum.groupBy(*by).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(part).alias("_area")
-    )
+    return _area(cum.withColumn("_above", F.col("tp") - F.col("pos")), by)
+
+
+def _area(counts: DataFrame, by) -> DataFrame:
+    part = F.col("neg").cast("double") * (F.col("_above").cast("double") + F.col("pos").cast("double") / 2)
+    agg = counts.groupBy(*by).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(part).alias("_area"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_area") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
     return agg.select(*by, "positives", "negatives", auc.cast("double").alias("roc_auc"))
 
 
-def roc_auc_binned(df: DataFrame, label: str, score: str, by, cells: int = 1 << 16) -> DataFrame:
-    """ROC AUC from per-group value grids: one scan, tiny shuffle, bounded error.
+def roc_auc_binned(df: DataFrame, label: str, score: str, by, cells: int = 1 << 10) -> DataFrame:
+    """ROC AUC per group from counts in cells of equal rank, whatever the scale of the scores.
 
-    Each group's range [min, max] is cut into ``cells`` equal cells; rows are
-    counted per (group, cell) with map-side combine, and the exact formula runs
-    over cells. Only pairs sharing a cell but differing in value are mis-scored
-    (as ties), so the error is at most half the share of such pairs; with
-    scores on a coarse grid (forest votes) each cell holds one value and the
-    result is exact.
+    Approximate quantiles cut each group into ``cells`` open ranges with about as many rows each; a quantile itself is a
+    cell of its own, so heavily tied scores count exactly. Only pairs inside one range are mis-scored (as
+    ties), which shifts the area by about ``1 / cells`` at most.
     """
     by = list(by)
-    ranges = materialize(df.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi")))
-    small = ranges.count() <= MAX_BROADCAST_GROUPS
-    joined = df.join(F.broadcast(ranges) if small else ranges, by, "inner")
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(cells))
-    cell = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(cells - 1))
-    ).cast("bigint")
-    binned = joined.withColumn("_cell", cell).withColumn("_cellscore", F.col("_cell").cast("double"))
-    return roc_auc(binned, label, "_cellscore", by)
+    steps = F.array(*[F.lit(i / cells) for i in range(1, cells)])
+    bounds = df.groupBy(*by).agg(F.array_distinct(F.percentile_approx(score, steps, 20 * cells)).alias("_bounds"))
+    # Binary search: how many bounds lie below the score.
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(cells.bit_length()))])
+    below = F.aggregate(halves, F.lit(0), lambda at, step: at + F.when(
+        F.get("_bounds", at + step - 1) < F.col(score), step).otherwise(0))
+    placed = df.join(bounds, by).withColumn("_below", below)
+    on_bound = F.coalesce(F.get("_bounds", F.col("_below")) == F.col(score), F.lit(False)).cast("int")
+    counts = score_counts(placed.withColumn("_cell", 2 * F.col("_below") + on_bound), label, "_cell", by)
+    above = F.coalesce(F.sum("pos").over(Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return _area(counts.withColumn("_above", above), by)
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by, drop_intermediate: bool = True) -> DataFrame:

@@ -140,7 +140,7 @@ FROM r GROUP BY ALL
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC per run and split from a 65,536-cell value grid (one scan, tiny shuffle)."""
+    """ROC AUC per run and split from counts in 1,024 cells of equal rank."""
     return metrics.roc_auc_binned(all_rows_ranked(spark, data_dir), "label", "value", GROUP)
 
 

@@ -1,8 +1,7 @@
 """Reading weather exports and sentence files straight from CSV / TSV files.
 
-For files on storage (rather than landed line tables) Spark's CSV reader does
-the splitting; headers name the columns, double quotes protect commas and a
-doubled quote is one quote. Cells holding a missing-value marker become null
+Headers name the columns, double quotes protect commas and a doubled quote is
+one quote. Cells holding a missing-value marker become null
 and numeric columns are cast only when the whole cell is a decimal number.
 """
 
@@ -11,34 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrichor.sources.landed import NULL_MARKERS
+from petrichor.sources.landed import csv_fields, parse_csv_lines
 from petrichor.sources.weather import EXPORT_COLUMNS, NUMERIC_COLUMNS
 
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed weather observations from headed CSV files; a column absent from a file is null.
 
-    Every cell is read as text first, so one stray marker never turns a numeric
-    column into text for the whole file.
+    Files may have different headers: each line is read by its own file's, which is the line that names ``Date``.
+    A cell that cannot be read as its column's type is null.
     """
-    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").option("inferSchema", False).csv(path))
-    out = []
-    for name in EXPORT_COLUMNS:
-        if name not in raw.columns:
-            out.append(F.lit(None).cast("double" if name in NUMERIC_COLUMNS else "string").alias(name))
-            continue
-        v = F.col(f"`{name}`")
-        v = F.when(~F.trim(v).isin(*NULL_MARKERS), v)
-        if name in NUMERIC_COLUMNS:
-            out.append(F.when(F.trim(v).rlike(_DECIMAL), F.trim(v).try_cast("double")).alias(name))
-        elif name == "Date":
-            out.append(F.try_to_date(F.trim(v), "yyyy-MM-dd").alias(name))
-        else:
-            out.append(v.alias(name))
-    return raw.select(*out)
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    header = F.exists(csv_fields(F.col("line")), lambda f: F.trim(F.replace(f, F.lit('"'), F.lit(""))) == "Date")
+    numbered = lines.withColumn("line_no", F.when(header, 1).otherwise(2))
+    return parse_csv_lines(numbered, EXPORT_COLUMNS, NUMERIC_COLUMNS, ["Date"]).select(*EXPORT_COLUMNS)
 
 
 def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Lines arrive as ``(line_id, path, line_no, line)`` rows, so a file's lines are
 spread over many partitions. Each data line is joined with its file's header
-(one row per file, broadcast after a size check), split and typed with Spark
+(one row per file), split and typed with Spark
 SQL functions, and marked good or bad. Both outcomes are written in a single
 pass, as partitions of one staged table, so quarantined lines are never lost
 and the data is read once.
@@ -13,43 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_FILES = 500_000
-
 # Cell texts, after trimming, that mean "missing".
 NULL_MARKERS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL"]
 
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# A field starts with a quote and runs to the closing one (or the line's end), or runs to the next comma. The possessive
+# repeats keep the matcher from recursing, so cells may be of any length.
+_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _BLANK = r"^\s*$"
 
 
-def _unquote_col(name: str) -> Column:
-    c = F.col(name)
+def _unquote(c: Column) -> Column:
     quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
     inner = F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(c)
 
 
-def csv_fields(line: Column) -> tuple[Column, Column]:
-    """(fields, well_formed): the comma-separated fields of a line, quotes respected."""
-    prefixed = F.concat(F.lit(","), line)
-    pieces = F.regexp_extract_all(prefixed, F.lit(_FIELD), 0)
-    fields = F.regexp_extract_all(prefixed, F.lit(_FIELD), 1)
-    well_formed = F.array_join(pieces, "") == prefixed
-    return fields, well_formed
-
-
-def _cells(fields: Column) -> Column:
-    def clean(f):
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
-    return F.transform(fields, clean)
-
-
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+def csv_fields(line: Column) -> Column:
+    """The comma-separated fields of a line as written, quotes respected."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def parse_csv_lines(lines: DataFrame, columns: list[str], double_columns: list[str], date_columns: list[str]) -> DataFrame:
@@ -57,11 +40,11 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], double_columns: list[s
 
     Output columns: ``path, line_no, reason`` (null for a good line), the raw
     ``line``, then ``columns`` typed (doubles, dates, text). A column absent
-    from a file's header is null. A line is bad when its quoting is broken,
+    from a file's header is null. A line is bad when its file has no header,
     its field count differs from the header's, a date is not yyyy-mm-dd, or a
     double cell is neither a decimal number nor a missing marker.
     """
-    header_names = _cells(csv_fields(F.col("line"))[0])
+    header_names = F.transform(csv_fields(F.col("line")), _unquote)
     headers = lines.where(F.col("line_no") == 1).select(
         "path", F.transform(header_names, lambda f: F.trim(f)).alias("_header"))
     # Per file, once: the field count and each wanted column's 1-based position (0 when absent).
@@ -69,28 +52,24 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], double_columns: list[s
         "path", F.size("_header").alias("_width"),
         *[F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(columns)])
     data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(_BLANK))
-    fields, well_formed = csv_fields(F.col("line"))
-    data = data.select("path", "line_no", "line", fields.alias("_fields"), well_formed.alias("_ok_quotes"))
-    joined = data.join(_maybe_broadcast(headers, MAX_BROADCAST_FILES), "path", "inner")
+    joined = data.select("path", "line_no", "line", csv_fields(F.col("line")).alias("_fields")).join(headers, "path", "left")
 
     picked = []
     for i in range(len(columns)):
         pos = F.col(f"_p{i}")
         raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-        quoted_cell = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-        unq = F.when(quoted_cell, F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')).otherwise(raw)
-        picked.append(unq.alias(f"_u{i}"))
-    staged = joined.select("path", "line_no", "line", "_ok_quotes", F.size("_fields").alias("_n"), "_width", *picked)
+        picked.append(_unquote(raw).alias(f"_u{i}"))
+    staged = joined.select("path", "line_no", "line", F.size("_fields").alias("_n"), "_width", *picked)
 
     # Stage 2: trimmed values with missing markers as null, and one flag per check.
-    cleaned, flags = [], [(~F.col("_ok_quotes")).alias("_bad_quotes"), (F.col("_n") != F.col("_width")).alias("_bad_width")]
+    cleaned, flags = [], [F.col("_width").isNull().alias("_no_header"), (F.col("_n") != F.col("_width")).alias("_bad_width")]
     for i, name in enumerate(columns):
         u = F.col(f"_u{i}")
         v = F.when(~F.trim(u).isin(*NULL_MARKERS), F.trim(u))
         cleaned.append(v.alias(f"_v{i}"))
     staged = staged.select("path", "line_no", "line", *[f"_u{i}" for i in range(len(columns))], *flags, *cleaned)
 
-    typed, checks = [], [(F.col("_bad_quotes"), "quoting"), (F.col("_bad_width"), "field_count")]
+    typed, checks = [], [(F.col("_no_header"), "no_header"), (F.col("_bad_width"), "field_count")]
     for i, name in enumerate(columns):
         v = F.col(f"_v{i}")
         if name in double_columns:
@@ -106,8 +85,7 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], double_columns: list[s
     # Stage 3: the first failed check names the reason.
     failed = F.array(*[F.when(bad, F.lit(why)) for bad, why in checks])
     reason = F.try_element_at(F.filter(failed, lambda x: x.isNotNull()), F.lit(1))
-    joined = staged
-    return joined.select("path", "line_no", reason.alias("reason"), "line", *typed)
+    return staged.select("path", "line_no", reason.alias("reason"), "line", *typed)
 
 
 def parse_tsv_lines(lines: DataFrame, split_pattern: str) -> DataFrame:
@@ -132,7 +110,7 @@ def parse_tsv_lines(lines: DataFrame, split_pattern: str) -> DataFrame:
         F.when(has_tab, sentence).alias("_s"),
         F.when(label.isin("0", "1"), label.cast("int")).alias("label"),
     )
-    return out.withColumn("sentence", _unquote_col("_s")).select(
+    return out.withColumn("sentence", _unquote(F.col("_s"))).select(
         "path", "line_no", "reason", "line", "split", "sentence", "label")
 
 

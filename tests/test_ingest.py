@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from petrichor.operators.upsert import merge_latest
 from petrichor.sources import landed
+from petrichor.sources.files import read_weather_csv
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import EXPORT_COLUMNS, NUMERIC_COLUMNS
 from tests.conftest import data_root
@@ -154,3 +155,21 @@ def test_snapshot_upsert_repeats_and_batches(spark, sf001):
     late, early = obs.randomSplit([0.5, 0.5], seed=9)
     upsert_snapshot(spark, late, parts, key, order)
     assert rows(upsert_snapshot(spark, early, parts, key, order)) == first
+
+
+def test_csv_cells_of_any_length_and_files_without_header(spark):
+    # Lines made up for this test.
+    long = '"' + 'a""b,' * 20_000 + '"'
+    lines = [("f", 1, "Date,Location,Rainfall"), ("f", 2, f"2020-01-01,{long},1"), ("f", 3, '2020-01-02,Mt "G" View,2'), ("g", 2, "2020-01-03,X,3")]
+    df = spark.createDataFrame(lines, "path string, line_no int, line string")
+    rows = {(r.path, r.line_no): r for r in landed.parse_csv_lines(df, ["Date", "Location", "Rainfall"], ["Rainfall"], ["Date"]).collect()}
+    assert rows["f", 2].reason is None and rows["f", 2].Location == 'a"b,' * 20_000
+    assert rows["f", 3].reason is None and rows["f", 3].Location == 'Mt "G" View'
+    assert rows["g", 2].reason == "no_header"
+
+
+def test_csv_files_with_different_headers(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("Date,Location,Rainfall\n2020-01-01,A,30\n")
+    (tmp_path / "new.csv").write_text("Date,Location,Evaporation,Rainfall\n2020-01-02,B,5,7\n")
+    rows = {r.Location: (r.Rainfall, r.Evaporation) for r in read_weather_csv(spark, str(tmp_path)).collect()}
+    assert rows == {"A": (30.0, None), "B": (7.0, 5.0)}

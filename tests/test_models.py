@@ -68,16 +68,29 @@ def test_head_training_lowers_loss(spark):
     start = heads.evaluate_head(train, heads.HeadState.zeros(8))
     assert start["loss"] == pytest.approx(np.log(2))
     seen = []
-    state = heads.fit_head(train, "vector_id", dim=8, epochs=2, on_epoch=lambda e, s: seen.append(heads.evaluate_head(train, s)))
+    state = heads.fit_head(train, dim=8, epochs=2, on_epoch=lambda e, s: seen.append(heads.evaluate_head(train, s)))
     assert seen[0]["loss"] < start["loss"] and seen[1]["loss"] <= seen[0]["loss"] + 1e-9
     assert heads.evaluate_head(df.where("split = 'val'"), state)["accuracy"] > 0.85
 
 
-def test_head_epoch_is_repeatable(spark):
-    df = _vectors(spark, n=500).where("split = 'train'")
-    a = heads.train_epoch(df, heads.HeadState.zeros(8), 0, "vector_id", partitions=2)
-    b = heads.train_epoch(df.repartition(5), heads.HeadState.zeros(8), 0, "vector_id", partitions=2)
-    assert np.allclose(a.weights, b.weights) and a.bias == pytest.approx(b.bias)
+def test_head_does_not_depend_on_partitions(spark):
+    df = _vectors(spark, n=2000).where("split = 'train'")
+    many = df.repartition(16, "vector_id")
+    assert many.select(F.spark_partition_id()).distinct().count() == 16
+    a, b = heads.fit_head(df.coalesce(1), dim=8), heads.fit_head(many, dim=8)
+    assert np.allclose(a.weights, b.weights, atol=1e-9, rtol=0) and a.bias == pytest.approx(b.bias, abs=1e-9)
+
+
+def test_approximate_area_with_extreme_scores(spark):
+    # Made-up logits with one far out, infinities, and many ties beside rare positives.
+    rng = random.Random(1)
+    rows = [("a", rng.gauss(i % 2, 1), i % 2) for i in range(4000)] + [("a", 1e6, 0), ("a", float("inf"), 1), ("a", float("-inf"), 1)]
+    rows += [("b", 0.5, 0)] * 3000 + [("b", 0.5 - 1e-9, 1)] * 2 + [("c", 1.0, 1)]
+    df = spark.createDataFrame(rows, "g string, score double, y int")
+    exact = {r.g: r.roc_auc for r in metrics.roc_auc(df, "y", "score", ["g"]).collect()}
+    near = {r.g: r.roc_auc for r in metrics.roc_auc_binned(df, "y", "score", ["g"]).collect()}
+    assert near["c"] is None and exact["c"] is None
+    assert near["a"] == pytest.approx(exact["a"], abs=0.002) and near["b"] == pytest.approx(exact["b"], abs=0.002)
 
 
 def test_head_logits_match_numpy(spark):
