@@ -260,3 +260,52 @@ SELECT run_id, split, count(*) AS batches, avg(acc) AS mean_batch_accuracy, sum(
        any_value(row_accuracy) AS row_accuracy, any_value(row_loss) AS row_loss
 FROM pb JOIN pr USING (run_id, split) GROUP BY run_id, split
 """
+
+
+def operating_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forest run the training score with the best F1, and what it gives on training and test rows."""
+    rows = forest_rows(spark, data_dir)
+    train = metrics.cumulative_counts(rows.where("split = 'train'"), "label", "score", ["run_id"])
+    positives = train.groupBy("run_id").agg(F.sum("pos").alias("positives")).where("positives > 0")
+    points = train.join(positives, "run_id").withColumn("fn", F.col("positives") - F.col("tp"))
+    measured = points.select("run_id", "score", metrics.precision_col().alias("train_precision"),
+                             (F.col("tp") / F.col("positives")).alias("train_recall"), metrics.f1_col().alias("train_f1"))
+    best = measured.groupBy("run_id").agg(F.max_by(F.struct(
+        F.col("score").alias("threshold"), "train_precision", "train_recall", "train_f1"), F.struct("train_f1", "score")).alias("b"))
+    best = best.select("run_id", "b.*")
+    test = rows.where("split = 'test'").join(best.select("run_id", "threshold"), "run_id")
+    test = metrics.confusion(test, "label", (F.col("score") >= F.col("threshold")).cast("int"), ["run_id"]).select(
+        "run_id", metrics.precision_col().alias("test_precision"),
+        F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fn")), F.lit(0.0)).alias("test_recall"), metrics.f1_col().alias("test_f1"))
+    return best.join(test, "run_id", "left")
+
+
+OPERATING_THRESHOLD_SQL = _FOREST + """,
+ t AS (SELECT DISTINCT run_id, score AS threshold FROM u WHERE split = 'train'),
+ k AS (SELECT t.run_id, threshold, split, count(*) FILTER (WHERE score >= threshold AND label = 1) AS tp,
+              count(*) FILTER (WHERE score >= threshold) AS p, count(*) FILTER (WHERE label = 1) AS y
+       FROM t JOIN u USING (run_id) GROUP BY ALL),
+ m AS (SELECT *, coalesce(tp::DOUBLE / nullif(p, 0), 0) AS precision, coalesce(tp::DOUBLE / nullif(y, 0), 0) AS recall,
+              coalesce(2.0 * tp / nullif(p + y, 0), 0) AS f1 FROM k),
+ b AS (SELECT * FROM m WHERE split = 'train' AND y > 0
+       QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) = 1)
+SELECT b.run_id, b.threshold, b.precision AS train_precision, b.recall AS train_recall, b.f1 AS train_f1,
+       m.precision AS test_precision, m.recall AS test_recall, m.f1 AS test_f1
+FROM b LEFT JOIN m ON m.run_id = b.run_id AND m.threshold = b.threshold AND m.split = 'test'
+"""
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean forecast, observed share and Brier score per forest run, split and tenth of the probability range."""
+    rows = forest_rows(spark, data_dir).where("score BETWEEN 0 AND 1")
+    tenth = F.least(F.lit(10), 1 + F.floor(10 * F.col("score"))).cast("int")
+    return rows.groupBy(*GROUP, tenth.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"), F.avg("label").alias("positive_share"),
+        F.avg(F.pow(F.col("score") - F.col("label"), F.lit(2))).alias("brier"))
+
+
+CALIBRATION_SQL = _FOREST + """
+SELECT run_id, split, CAST(least(10, 1 + floor(10 * score)) AS INTEGER) AS bin, count(*) AS rows, avg(score) AS mean_score,
+       avg(label) AS positive_share, avg((score - label) ** 2) AS brier
+FROM u WHERE score BETWEEN 0 AND 1 GROUP BY ALL
+"""

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrichor.operators.upsert import upsert_snapshot
+from petrichor.functions.flags import yes_no_flag
+from petrichor.operators import profile
+from petrichor.operators.clean import align_by_key
+from petrichor.operators.upsert import latest_per_key, upsert_snapshot
 from petrichor.session import fresh_work_path, work_path
 from petrichor.sources import landed
 from petrichor.sources.tables import read_table
@@ -48,3 +51,33 @@ CURRENT_OBSERVATIONS_SQL = """
 SELECT * FROM weather_obs
 QUALIFY row_number() OVER (PARTITION BY station_id, Date ORDER BY ingested_at DESC, obs_id DESC) = 1
 """
+
+
+def rain_target_from_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether it rained on the day after each station's day, from that day's own record or else as reported."""
+    current = latest_per_key(read_table(spark, data_dir, "weather_obs").select(
+        *STATION_DAY, "RainToday", "RainTomorrow", "ingested_at", KEY), STATION_DAY, ["ingested_at", KEY])
+    next_day = current.select("station_id", F.date_sub("Date", 1).alias("Date"), yes_no_flag(F.col("RainToday")).alias("observed"))
+    reported = current.select(*STATION_DAY, yes_no_flag(F.col("RainTomorrow")).alias("reported"))
+    return reported.join(next_day, STATION_DAY, "left").select(
+        *STATION_DAY, "reported", "observed", F.coalesce("observed", "reported").alias("rain_tomorrow"))
+
+
+NEXT_DAY_TARGET_SQL = """
+WITH c AS (SELECT * FROM weather_obs QUALIFY row_number() OVER (PARTITION BY station_id, Date ORDER BY ingested_at DESC, obs_id DESC) = 1),
+ f AS (SELECT station_id, Date, CASE lower(trim(RainToday)) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS today,
+              CASE lower(trim(RainTomorrow)) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS reported FROM c)
+SELECT f.station_id, f.Date, f.reported, n.today AS observed, coalesce(n.today, f.reported) AS rain_tomorrow
+FROM f LEFT JOIN f n ON n.station_id = f.station_id AND n.Date = f.Date + 1
+"""
+
+
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column in the landed exports beside those in the observation history."""
+    landed_rows = weather_csv_ingest(spark, data_dir).select(*EXPORT_COLUMNS)
+    sides = {"landed": landed_rows, "history": read_table(spark, data_dir, "weather_obs")}
+    reports = [
+        profile.missing_report(rows).select("column", F.col("missing").alias(f"{side}_missing"), F.col("fraction").alias(f"{side}_fraction"),
+                                            (F.col("fraction") > 0.15).alias(f"{side}_dropped"))
+        for side, rows in sides.items()]
+    return align_by_key(reports, "column")
