@@ -79,6 +79,10 @@ def align_by_key(frames, key) -> DataFrame:
     return out
 
 
-def attach_columns(df: DataFrame, other: DataFrame, key: str, columns) -> DataFrame:
-    """Replace ``columns`` of ``df`` by those of ``other`` matched on ``key``."""
-    return df.drop(*columns).join(other.select(key, *columns), key, "left")
+def attach_columns(df: DataFrame, other: DataFrame, key, columns) -> DataFrame:
+    """Replace ``columns`` of ``df`` by those of ``other`` matched on ``key`` (a name or a list); null without a match.
+
+    A key should occur once in ``other``, as each of its rows gives a row of the result.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.drop(*columns).join(other.select(*keys, *columns), keys, "left").select(*df.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,44 +31,49 @@ def merge_latest(current: DataFrame, deliveries: DataFrame, key, order) -> DataF
     return latest_per_key(current.unionByName(deliveries), key, order)
 
 
-def _snapshots(spark, root: str) -> list[int]:
-    """Numbers of the complete snapshots (folders ``v=<n>`` with a _SUCCESS marker) under ``root``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-    return sorted(found)
-
-
-def read_current(spark, root: str, schema=None):
-    """The newest complete snapshot under ``root``, or None when there is none yet."""
-    versions = _snapshots(spark, root)
-    if not versions:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root}/v={versions[-1]:06d}")
-
-
-def upsert_snapshot(spark, deliveries: DataFrame, root: str, key, order) -> DataFrame:
-    """Merge deliveries into the current table kept under ``root`` and return the new current table.
-
-    Each run writes a new complete snapshot ``v=<n+1>`` from the newest one and
-    the deliveries; earlier snapshots are left as they are, so a run that dies
-    part-way leaves the current table untouched and can simply be repeated.
+def month_of(day: str) -> Column:
+    """The month a row is stored under; rows without a day have one of their own."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
+
+
+def _month_folders(spark, root: str) -> tuple[int, dict[str, str]]:
+    """The last version under ``root``, and for each month the folder of the newest complete version that holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(int(f.getPath().getName()[2:]) for f in fs.listStatus(base) if f.getPath().getName().startswith("v=")) if fs.exists(base) else []
+    months = {}
+    for version in versions:
+        folder = f"{root}/v={version:06d}"
+        if fs.exists(path(folder, "_SUCCESS")):
+            names = [f.getPath().getName() for f in fs.listStatus(path(folder))]
+            months |= {name.removeprefix("month="): f"{folder}/{name}" for name in names if name.startswith("month=")}
+    return max(versions, default=0), months
+
+
+def read_current(spark, root: str, schema, months=None) -> DataFrame:
+    """The current rows under ``root``, of the given months or of all."""
+    folders = [folder for month, folder in _month_folders(spark, root)[1].items() if months is None or month in months]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def replace_months(spark, rows: DataFrame, root: str, day: str) -> None:
+    """Write ``rows`` as the new content of their months; the other months stay as they are.
+
+    The months form a new version, which counts once it is complete. A run that dies part-way therefore
+    leaves the current table untouched and can simply be repeated.
+    """
+    target = f"{root}/v={_month_folders(spark, root)[0] + 1:06d}"
+    rows.withColumn("month", month_of(day)).hint("rebalance", "month").write.partitionBy("month").parquet(target)
+
+
+def upsert_by_month(spark, deliveries: DataFrame, root: str, key, order, day: str = "Date") -> list[str]:
+    """Merge deliveries into the current table kept under ``root`` and return the months they touch.
+
+    Only those months are read and rewritten. ``day`` must be part of the key, so that a row never changes its month.
     """
-    current = read_current(spark, root, deliveries.schema)
-    if current is None:
-        current = deliveries.limit(0)
-    merged = merge_latest(current.select(*deliveries.columns), deliveries, key, order)
-    versions = _snapshots(spark, root)
-    target = f"{root}/v={(versions[-1] + 1 if versions else 1):06d}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    months = [r.month for r in deliveries.select(month_of(day).alias("month")).distinct().collect()]
+    if months:
+        current = read_current(spark, root, deliveries.schema, months)
+        replace_months(spark, merge_latest(current, deliveries, key, order), root, day)
+    return months

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from petrichor.functions.flags import yes_no_flag
 from petrichor.operators import profile
-from petrichor.operators.clean import align_by_key
-from petrichor.operators.upsert import latest_per_key, upsert_snapshot
+from petrichor.operators.clean import align_by_key, attach_columns
+from petrichor.operators.upsert import latest_per_key, read_current, upsert_by_month
 from petrichor.session import fresh_work_path, work_path
 from petrichor.sources import landed
 from petrichor.sources.tables import read_table
@@ -38,13 +38,13 @@ def sentence_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_observation_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the deliveries into the current observation table (one row per station and day, latest wins).
 
-    ``table`` is the folder that holds the current table as numbered snapshots; merging the
+    ``table`` is the folder that holds the current table by month of the observed day; merging the
     same deliveries again gives the same table. Without it the deliveries start a new table.
     """
     deliveries = read_table(spark, data_dir, "weather_obs")
     root = table or fresh_work_path(spark, "tables", "current_observations")
-    current = upsert_snapshot(spark, deliveries, root, STATION_DAY, ["ingested_at", KEY])
-    return current.select(*deliveries.columns)
+    upsert_by_month(spark, deliveries, root, STATION_DAY, ["ingested_at", KEY])
+    return read_current(spark, root, deliveries.schema)
 
 
 CURRENT_OBSERVATIONS_SQL = """
@@ -72,6 +72,19 @@ FROM f LEFT JOIN f n ON n.station_id = f.station_id AND n.Date = f.Date + 1
 """
 
 
+def observations_with_observed_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current observations, their reported rain-tomorrow flag replaced by what the next day's record says."""
+    current = latest_per_key(read_table(spark, data_dir, "weather_obs"), STATION_DAY, ["ingested_at", KEY])
+    target = rain_target_from_next_day(spark, data_dir).select(*STATION_DAY, F.col("rain_tomorrow").alias("RainTomorrow"))
+    return attach_columns(current, target, STATION_DAY, ["RainTomorrow"])
+
+
+OBSERVED_TARGET_SQL = f"""
+WITH target AS ({NEXT_DAY_TARGET_SQL}), c AS ({CURRENT_OBSERVATIONS_SQL})
+SELECT c.* REPLACE (target.rain_tomorrow AS RainTomorrow) FROM c LEFT JOIN target USING (station_id, Date)
+"""
+
+
 def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column in the landed exports beside those in the observation history."""
     landed_rows = weather_csv_ingest(spark, data_dir).select(*EXPORT_COLUMNS)

@@ -3,7 +3,7 @@
 The feature table follows the tabular flow: current observations (latest
 delivery per station and day), sparse columns dropped, identifiers dropped,
 wind directions one-hot encoded, rain flags binarized, incomplete rows
-removed and a seeded 70/30 holdout. It is checkpointed to the shared folder
+removed and a seeded 70/30 holdout. It is written to the shared folder
 because every fit and evaluation reads it many times.
 """
 
@@ -14,39 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrichor.operators import clean, features, forest, metrics, profile, sampling
-from petrichor.operators.upsert import merge_latest
-from petrichor.session import checkpoint_root, fresh_work_path, materialize
+from petrichor.operators.upsert import latest_per_key
+from petrichor.session import fresh_work_path, materialize, stored
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import IDENTIFIER_COLUMNS, KEY, RAIN_FLAG_COLUMNS, STATION_DAY, TARGET, WIND_COLUMNS
 
 NON_FEATURES = [KEY, "split", TARGET]
 METADATA_COLUMNS = ["station_id", "ingested_at"]
+#: Trees and depth of the forests that tuning compares.
+CANDIDATES = [(50, 5), (50, 10), (200, 5), (200, 10)]
 
 
-def build_features(observations: DataFrame, test_size: float = 0.3, seed: int = 0,
-                   max_missing: float = 0.15) -> DataFrame:
-    """obs_id, split, RainTomorrow (0/1) and numeric feature columns, one row per current observation."""
-    current = merge_latest(observations.limit(0), observations, STATION_DAY, ["ingested_at", KEY])
-    current = materialize(current)
+def current_observations(observations: DataFrame) -> DataFrame:
+    """One row per station and day, the latest delivery, stored so that later passes read only their columns."""
+    return stored(latest_per_key(observations, STATION_DAY, ["ingested_at", KEY]), "current-observations")
+
+
+def encode_features(current: DataFrame, max_missing: float = 0.15) -> DataFrame:
+    """obs_id, RainTomorrow (0/1) and numeric feature columns for every current row, incomplete ones too."""
     sparse = profile.sparse_columns(current, max_missing)
     kept = clean.drop_columns(current.drop(*sparse), IDENTIFIER_COLUMNS).drop(*METADATA_COLUMNS)
     winds = [c for c in WIND_COLUMNS if c in kept.columns]
     encoded = features.one_hot(kept, winds) if winds else kept
-    flags = [c for c in RAIN_FLAG_COLUMNS if c in encoded.columns]
-    encoded = features.binarize_flags(encoded, flags)
-    complete = clean.drop_incomplete_rows(encoded)
-    split = sampling.train_test_split(complete, KEY, test_size=test_size, seed=seed, exact=True)
-    ordered = [KEY, "split", TARGET] + [c for c in split.columns if c not in NON_FEATURES]
-    return split.select(*ordered)
+    return features.binarize_flags(encoded, [c for c in RAIN_FLAG_COLUMNS if c in encoded.columns])
+
+
+def split_complete(encoded: DataFrame, test_size: float = 0.3, seed: int = 0) -> DataFrame:
+    """The complete rows with their ``split``: an exact, seeded holdout."""
+    split = sampling.train_test_split(clean.drop_incomplete_rows(encoded), KEY, test_size=test_size, seed=seed, exact=True)
+    return split.select(*NON_FEATURES, *feature_columns(split))
+
+
+def build_features(observations: DataFrame) -> DataFrame:
+    """obs_id, split, RainTomorrow (0/1) and numeric feature columns, one row per complete current observation."""
+    return split_complete(encode_features(current_observations(observations)))
 
 
 def weather_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature table built from the observation table, written to the shared folder."""
-    checkpoint_root(spark)
-    table = build_features(read_table(spark, data_dir, "weather_obs"))
-    path = fresh_work_path(spark, "tables", "weather_features")
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored(build_features(read_table(spark, data_dir, "weather_obs")), "weather-features")
 
 
 def feature_columns(table: DataFrame) -> list[str]:
@@ -118,11 +124,39 @@ def score_saved(spark: SparkSession, model_path: str, table: DataFrame) -> DataF
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save in one job; load the model and score the holdout in a new session."""
+    """Fit and save in one job; load the saved model and score the holdout with it."""
     table = weather_feature_build(spark, data_dir)
     path = save_model(_fit(table), fresh_work_path(spark, "models", "rain_forest"))
-    scoring = spark.newSession()
-    return score_saved(scoring, path, scoring.read.parquet(*table.inputFiles()))
+    return score_saved(spark, path, table)
+
+
+def next_day_rain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of rain on the day after each station's latest observation, from the saved model.
+
+    A station whose latest row lacks a reading or the rain flag that the model uses gets no probability.
+    """
+    current = current_observations(read_table(spark, data_dir, "weather_obs"))
+    encoded = encode_features(current)
+    table = stored(split_complete(encoded), "weather-features")
+    path = save_model(_fit(table), fresh_work_path(spark, "models", "rain_forest"))
+    latest = latest_per_key(current.select(KEY, *STATION_DAY, "Location"), "station_id", "Date")
+    complete = clean.drop_incomplete_rows(encoded.join(latest.select(KEY), KEY, "left_semi"), feature_columns(table))
+    scored = forest.class1_probability(PipelineModel.load(path), complete).select(KEY, "probability")
+    return stored(latest.join(scored, KEY, "left").select(
+        "station_id", "Location", F.date_add("Date", 1).alias("forecast_date"), "probability", forest.predicted().alias("prediction")), "rain-forecast")
+
+
+def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean accuracy over three folds of the training rows for each forest size and depth; the best one is refitted and saved."""
+    table = weather_feature_build(spark, data_dir).where(F.col("split") == "train")
+    folded = stored(sampling.stratified_folds(table, KEY, TARGET, 3), "folds")
+    rows = []
+    for trees, depth in CANDIDATES:
+        folds = forest.cross_validate(folded, feature_columns(table), TARGET, "fold", 3, trees, depth)
+        rows.append((trees, depth, sum(accuracy for _, _, accuracy in folds) / len(folds)))
+    best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
+    save_model(_fit(table, *best[:2]), fresh_work_path(spark, "models", "tuned_rain_forest"))
+    return spark.createDataFrame([(*r, r is best) for r in rows], "trees int, max_depth int, mean_accuracy double, chosen boolean")
 
 
 def rain_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from petrichor.functions.flags import yes_no_flag
 from petrichor.functions.missing import is_missing
-from petrichor.operators.upsert import latest_per_key
+from petrichor.operators.upsert import read_current, replace_months, upsert_by_month
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -65,34 +65,30 @@ def missing_report_stream(stream: DataFrame, table: str, checkpoint: str, key: s
     return _start(writer, checkpoint, once)
 
 
-def daily_rain_stream(stream: DataFrame, changes: str, checkpoint: str, late_days: int = 14,
+def daily_rain_stream(stream: DataFrame, table: str, checkpoint: str, late_days: int = 14,
                       once: bool = True) -> StreamingQuery:
-    """Keep the latest delivery per station and day; write each batch's changed winners.
+    """Keep the latest delivery per station and day, and the daily table made from them.
 
-    Rows ingested more than ``late_days`` days after their day ended are
-    ignored. The state per (station, day) is dropped once the watermark on the
-    day's closing time has passed, so it stays bounded by the open window.
-    Each micro-batch's changes go to their own folder (overwritten on retry),
-    and ``daily_rain`` reads the current table from them.
+    Rows ingested more than ``late_days`` days after their day ended are ignored, and no others. Each
+    micro-batch is merged into the stored current rows and renews the daily table for the months it
+    touches. Merging a batch again changes nothing, so a restart neither loses nor repeats rows.
     """
     cutoff = F.timestamp_seconds((F.unix_date("Date") + F.lit(late_days + 1)) * F.lit(86400))
-    kept = stream.where(F.col("ingested_at") <= cutoff).withColumn("day_close", cutoff)
-    row = F.struct("obs_id", "ingested_at", "Location", "Rainfall", "RainToday")
-    latest = (kept.withWatermark("day_close", f"{late_days + 2} days")
-              .groupBy("station_id", "Date", "day_close")
-              .agg(F.max_by(row, F.struct("ingested_at", "obs_id")).alias("w")))
+    kept = stream.where(F.col("ingested_at") <= cutoff).select(
+        "obs_id", "station_id", "Date", "ingested_at", "Location", "Rainfall", "RainToday")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("station_id", "Date", "w.*").write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        months = upsert_by_month(spark, batch, f"{table}/current", ["station_id", "Date"], ["ingested_at", "obs_id"])
+        if months:
+            current = read_current(spark, f"{table}/current", batch.schema, months)
+            replace_months(spark, rain_per_day(current), f"{table}/daily", "Date")
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, once)
+    return _start(kept.writeStream.foreachBatch(merge), checkpoint, once)
 
 
-def daily_rain(spark: SparkSession, changes: str) -> DataFrame:
+def rain_per_day(current: DataFrame) -> DataFrame:
     """Per place and day: stations, mean rainfall and the share of 'yes' rain flags."""
-    rows = spark.read.parquet(changes).drop("batch")
-    current = latest_per_key(rows, ["station_id", "Date"], ["ingested_at", "obs_id"])
     rain = F.when(~F.isnan("Rainfall"), F.col("Rainfall"))
     flag = yes_no_flag(F.col("RainToday"))
     return current.groupBy("Location", "Date").agg(
@@ -101,6 +97,11 @@ def daily_rain(spark: SparkSession, changes: str) -> DataFrame:
         F.avg(flag.cast("double")).alias("rain_share"))
 
 
+def daily_rain(spark: SparkSession, table: str) -> DataFrame:
+    """The daily table that ``daily_rain_stream`` keeps."""
+    return read_current(spark, f"{table}/daily", "Location string, Date date, stations bigint, rainfall_mean double, rain_share double")
+
+
 # --- scored rows -------------------------------------------------------------
 
 def run_metrics_stream(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -10,7 +10,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from petrichor.operators.upsert import merge_latest
+from petrichor.operators.clean import attach_columns
+from petrichor.operators.upsert import merge_latest, read_current, upsert_by_month
+from petrichor.session import fresh_work_path
 from petrichor.sources import landed
 from petrichor.sources.files import read_weather_csv
 from petrichor.sources.tables import read_table
@@ -136,25 +138,38 @@ def test_upsert_laws(spark, sf001):
     assert once.count() == obs.select(*key).distinct().count()
 
 
-def test_snapshot_upsert_repeats_and_batches(spark, sf001):
-    import uuid
-
-    from petrichor.operators.upsert import read_current, upsert_snapshot
-    from petrichor.session import work_path
+def test_upsert_by_month_repeats_and_batches(spark, sf001):
     obs = read_table(spark, sf001, "weather_obs")
     key, order = ["station_id", "Date"], ["ingested_at", "obs_id"]
 
-    def rows(df):
-        return sorted(map(repr, map(tuple, df.select(*obs.columns).collect())))
+    def merged(root, *batches):
+        for batch in batches:
+            upsert_by_month(spark, batch, root, key, order)
+        return sorted(map(repr, map(tuple, read_current(spark, root, obs.schema).collect())))
 
-    whole = work_path(spark, "tests", uuid.uuid4().hex)
-    first = rows(upsert_snapshot(spark, obs, whole, key, order))
-    again = rows(upsert_snapshot(spark, obs, whole, key, order))
-    assert first == again == rows(read_current(spark, whole))
-    parts = work_path(spark, "tests", uuid.uuid4().hex)
+    first, second = fresh_work_path(spark, "tests"), fresh_work_path(spark, "tests")
+    whole = merged(first, obs)
     late, early = obs.randomSplit([0.5, 0.5], seed=9)
-    upsert_snapshot(spark, late, parts, key, order)
-    assert rows(upsert_snapshot(spark, early, parts, key, order)) == first
+    assert whole == merged(first, obs) == merged(second, late, early)
+
+
+def test_upsert_rewrites_only_the_months_it_touches(spark):
+    # Deliveries made up for this test; one has no day.
+    rows = [(1, "2020-01-05", 1), (1, "2020-02-05", 1), (2, None, 1)]
+    def frame(rows):
+        return spark.createDataFrame(rows, "s int, d string, n int").selectExpr("s", "date(d) AS Date", "n")
+    root = fresh_work_path(spark, "tests")
+    assert sorted(upsert_by_month(spark, frame(rows), root, ["s", "Date"], "n")) == ["2020-01", "2020-02", "none"]
+    assert upsert_by_month(spark, frame([(1, "2020-02-05", 2)]), root, ["s", "Date"], "n") == ["2020-02"]
+    assert [r.n for r in read_current(spark, root, frame(rows).schema).orderBy("Date").collect()] == [1, 1, 2]
+    versions = read_current(spark, root, frame(rows).schema).select(F.regexp_extract(F.input_file_name(), "v=0*([0-9]+)/month=(.*)/", 0)).distinct().count()
+    assert versions == 3
+
+
+def test_attached_columns_with_unmatched_keys(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    right = spark.createDataFrame([(1, "x"), (3, "y")], "k int, v string")
+    assert sorted(map(tuple, attach_columns(left, right, "k", ["v"]).collect()), key=repr) == [(1, "x"), (1, "x"), (2, None), (None, None)]
 
 
 def test_csv_cells_of_any_length_and_files_without_header(spark):

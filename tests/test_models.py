@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from petrichor.operators import forest, heads, metrics
 from petrichor.operators.features import Standardizer, StandardizerModel
+from petrichor.plans import rain_model
+from petrichor.sources.tables import read_table
+from petrichor.sources.weather import NUMERIC_COLUMNS
 
 
 def _planted(spark, n=1500, seed=7):
@@ -52,6 +56,38 @@ def test_forest_quality_and_reload(spark, tmp_path):
     assert [f for f, _, _ in cv] == [0, 1, 2] and all(acc > 0.75 for _, _, acc in cv)
 
 
+def test_rain_features_and_forecast(spark, sf001, monkeypatch):
+    monkeypatch.setattr(forest.fit_forest, "__defaults__", (20, 6, 0))
+    monkeypatch.setattr(rain_model._fit, "__defaults__", (20, 6))
+    observations = read_table(spark, sf001, "weather_obs")
+    table = rain_model.weather_feature_build(spark, sf001).toPandas()
+    n = len(table)
+    assert table.obs_id.is_unique and table.notna().all(axis=None) and (table.split == "test").sum() == math.ceil(0.3 * n)
+    winds = table.filter(regex="^Wind.*_[NESW]+$")
+    assert winds.isin([0, 1]).all(axis=None) and table.RainTomorrow.isin([0, 1]).all()
+    current = observations.toPandas().sort_values(["ingested_at", "obs_id"]).drop_duplicates(["station_id", "Date"], keep="last")
+    assert set(table.obs_id) <= set(current.obs_id)
+
+    forecast = rain_model.next_day_rain_forecast(spark, sf001).toPandas().set_index("station_id")
+    latest = current.sort_values("Date").drop_duplicates("station_id", keep="last").set_index("station_id")
+    assert forecast.index.is_unique and set(forecast.index) == set(latest.index)
+    readings = [c for c in NUMERIC_COLUMNS if c in table.columns]
+    flag = latest.RainToday.str.strip().str.lower().isin(["yes", "no"])
+    complete = latest[readings].notna().all(axis=1) & flag
+    assert (forecast.probability.notna() == complete.reindex(forecast.index)).all()
+    known = forecast.join(latest.RainTomorrow.str.strip().str.lower().map({"yes": 1, "no": 0})).dropna(subset=["probability", "RainTomorrow"])
+    if len(known) >= 50:
+        ranks = known.probability.rank()
+        wet = known.RainTomorrow == 1
+        assert (ranks[wet].sum() - wet.sum() * (wet.sum() + 1) / 2) / (wet.sum() * (~wet).sum()) >= 0.7
+
+
+def test_tuning_chooses_the_most_accurate_forest(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(rain_model, "CANDIDATES", [(2, 2), (5, 3)])
+    rows = rain_model.tune_forest(spark, sf0001).collect()
+    assert [r.chosen for r in rows].count(True) == 1 and max(rows, key=lambda r: r.mean_accuracy).mean_accuracy == next(r for r in rows if r.chosen).mean_accuracy
+
+
 def _vectors(spark, n=3000, dim=8, seed=3):
     # Made-up sentence vectors whose label is a noisy linear function of the vector.
     rng = np.random.default_rng(seed)

@@ -19,6 +19,7 @@ CASES = [
     (evaluation.probability_calibration, evaluation.CALIBRATION_SQL),
     (text_training.experiment_comparison, text_training.EXPERIMENT_COMPARISON_SQL),
     (ingest.rain_target_from_next_day, ingest.NEXT_DAY_TARGET_SQL),
+    (ingest.observations_with_observed_target, ingest.OBSERVED_TARGET_SQL),
     (weather_profile.drop_identifier_columns, weather_profile.WITHOUT_IDENTIFIERS_SQL),
     (weather_profile.drop_incomplete_rows, weather_profile.COMPLETE_ROWS_SQL),
     (weather_profile.assemble_features, weather_profile.FEATURE_ARRAYS_SQL),

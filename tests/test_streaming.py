@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from petrichor.session import work_path
+from petrichor.session import fresh_work_path, work_path
 from petrichor.streaming import jobs
 
 SCHEMA = ("obs_id long, station_id long, Date date, Location string, Rainfall double, RainToday string, "
@@ -57,8 +57,8 @@ def test_missing_report_counts_distinct_records(spark):
 
 
 def test_daily_rain_applies_corrections_and_lateness(spark):
-    base = _run_in_two_parts(spark, lambda s, b, c: jobs.daily_rain_stream(s, f"{b}/changes", c))
-    out = {(r["Location"], r["Date"].day): r for r in jobs.daily_rain(spark, f"{base}/changes").collect()}
+    base = _run_in_two_parts(spark, lambda s, b, c: jobs.daily_rain_stream(s, f"{b}/rain", c))
+    out = {(r["Location"], r["Date"].day): r for r in jobs.daily_rain(spark, f"{base}/rain").collect()}
     day1 = out[("P", 1)]
     assert day1["stations"] == 2 and day1["rainfall_mean"] == pytest.approx(3.0) and day1["rain_share"] == 1.0
     day2 = out[("Q", 2)]
@@ -66,6 +66,18 @@ def test_daily_rain_applies_corrections_and_lateness(spark):
     assert out[("Q", 3)]["rain_share"] == 0.0 and set(out) == {("P", 1), ("Q", 2), ("Q", 3)}
 
 
+def test_daily_rain_keeps_days_after_a_record_from_the_future(spark):
+    # Made-up deliveries, the first one dated years ahead of the others.
+    base = fresh_work_path(spark, "tests")
+    future = (1, 1, dt.date(2029, 1, 1), "P", 1.0, "Yes", dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
+    for i, batch in enumerate([[future], [_obs(2, 1, 1, 2.0, "No", 2)], [_obs(3, 2, 2, 3.0, "No", 3)], [_obs(3, 2, 2, 3.0, "No", 3)]]):
+        _land(spark, f"{base}/landing", batch, i)
+        stream = jobs.file_stream(spark, f"{base}/landing", spark.createDataFrame([], SCHEMA).schema)
+        jobs.daily_rain_stream(stream, f"{base}/rain", f"{base}/checkpoint").awaitTermination()
+    found = {r["Date"]: r["stations"] for r in jobs.daily_rain(spark, f"{base}/rain").collect()}
+    assert found == {dt.date(2029, 1, 1): 1, dt.date(2020, 1, 1): 1, dt.date(2020, 1, 2): 1}
+
+
 def test_run_metrics_stream(spark):
     base = work_path(spark, "tests", uuid.uuid4().hex)
     schema = "score_id long, run_id string, split string, label int, score double, logit double"
