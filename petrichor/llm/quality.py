@@ -14,10 +14,10 @@ from petrichor.session import stored
 from petrichor.sources.tables import read_table
 
 TREES, ROWS_PER_TREE = 100, 256
-#: Share of the documents labelled as good that the forest may reject at most.
+#: Share of the documents labelled as good that the forest may reject at most while no document is labelled as bad.
 GOOD_LOSS = 0.001
 SPACE = " \t\n\r\x0b\x0c"
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words", "n_marks")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words", "n_marks", "n_lines")
 
 
 def rule_statistics(text: str | None) -> tuple[int, ...]:
@@ -45,6 +45,7 @@ def rule_statistics(text: str | None) -> tuple[int, ...]:
     return (
         len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, "#*$%&|<>")),
         len(lines) - len(set(lines)), repeated, sum(map(bytes.isupper, words)), text.count("!") + text.count("?"),
+        len(lines),
     )
 
 
@@ -53,14 +54,13 @@ def statistics_of(texts: pd.Series) -> pd.DataFrame:
 
 
 def features(statistics: pd.DataFrame) -> np.ndarray:
-    """Symbols, upper-case words and marks per word, to a tenth.
+    """Symbols, upper-case words, marks, characters and repeated words per word, and the share of duplicate lines.
 
-    Rates do not depend on a document's length, and the rounding hides the odd symbol in a short good document.
-    Repetition and length are left to the fixed limits.
+    These rates do not depend on a document's length.
     """
-    words = np.maximum(statistics.n_words.to_numpy(float), 1)
-    rates = [statistics[c].to_numpy(float) / words for c in ("n_symbols", "n_upper_words", "n_marks")]
-    return np.minimum(np.round(np.column_stack(rates), 1), 5)
+    words, lines = (np.maximum(statistics[c].to_numpy(float), 1) for c in ("n_words", "n_lines"))
+    per_word = [statistics[c].to_numpy(float) / words for c in ("n_symbols", "n_upper_words", "n_marks", "word_chars", "n_repeat_words")]
+    return np.column_stack([*per_word, statistics.n_dup_lines.to_numpy(float) / lines])
 
 
 def average_path(n: float) -> float:
@@ -69,18 +69,22 @@ def average_path(n: float) -> float:
 
 
 def fit_forest(rows: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Random trees as an array (tree, node, [feature, split, path length]); node i has children 2i+1 and 2i+2."""
+    """Random trees as an array (tree, node, [feature, split, path length, limit]); node i has children 2i+1 and 2i+2.
+
+    A row whose feature exceeds the node's limit, its largest value plus the range of its values, is isolated there.
+    """
     random, depth = np.random.default_rng(seed), int(math.log2(ROWS_PER_TREE))
-    forest = np.zeros((TREES, 2 ** (depth + 1) - 1, 3))
+    forest = np.zeros((TREES, 2 ** (depth + 1) - 1, 4))
 
     def grow(tree: np.ndarray, node: int, part: np.ndarray, level: int) -> None:
         spread = np.flatnonzero(np.ptp(part, axis=0) > 0) if len(part) > 1 else []
         if level == depth or not len(spread):
-            tree[node] = -1, 0, level + average_path(len(part))
+            tree[node] = -1, 0, level + average_path(len(part)), 0
             return
         feature = random.choice(spread)
-        split = random.uniform(part[:, feature].min(), part[:, feature].max())
-        tree[node] = feature, split, 0
+        low, high = part[:, feature].min(), part[:, feature].max()
+        split = random.uniform(low, high)
+        tree[node] = feature, split, level + 1, 2 * high - low
         grow(tree, 2 * node + 1, part[part[:, feature] <= split], level + 1)
         grow(tree, 2 * node + 2, part[part[:, feature] > split], level + 1)
 
@@ -89,16 +93,44 @@ def fit_forest(rows: np.ndarray, seed: int = 0) -> np.ndarray:
     return forest
 
 
+def path_lengths(forest: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many splits isolate each row, with a column per tree."""
+    paths = np.zeros((len(rows), len(forest)))
+    for i, tree in enumerate(forest):
+        node, moving = np.zeros(len(rows), dtype=int), np.arange(len(rows))
+        while moving.size:
+            at = node[moving]
+            feature = tree[at, 0].astype(int)
+            values = rows[moving, feature]
+            inner = (feature >= 0) & (values <= tree[at, 3])
+            moving, at, values = moving[inner], at[inner], values[inner]
+            node[moving] = 2 * at + 1 + (values > tree[at, 1])
+        paths[:, i] = tree[node, 2]
+    return paths
+
+
 def anomaly(forest: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Scores in (0, 1]; rows that few random splits isolate come near 1."""
-    paths = np.zeros(len(rows))
-    for tree in forest:
-        node = np.zeros(len(rows), dtype=int)
-        while (inner := np.flatnonzero(tree[node, 0] >= 0)).size:
-            at = node[inner]
-            node[inner] = 2 * at + 1 + (rows[inner, tree[at, 0].astype(int)] > tree[at, 1])
-        paths += tree[node, 2]
-    return 2 ** (-paths / len(forest) / average_path(ROWS_PER_TREE))
+    return 2 ** (-path_lengths(forest, rows).mean(axis=1) / average_path(ROWS_PER_TREE))
+
+
+def weigh_trees(forest: np.ndarray, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """The forest with its path lengths scaled, so that trees which tell good rows from bad ones count more.
+
+    Some rare traits, such as a repeated line, are common in good documents; trees that isolate those lose weight. The weights are
+    the non-negative least-squares fit to the labels, drawn towards equal weights, with both labels counting alike.
+    """
+    paths = [path_lengths(forest, rows) / average_path(ROWS_PER_TREE) for rows in (good, bad)]
+    middle = (paths[0].mean(axis=0) + paths[1].mean(axis=0)) / 2
+    products = sum((p - middle).T @ (p - middle) / len(p) for p in paths) / 2 + 0.01 * np.eye(len(forest))
+    target = (paths[0].mean(axis=0) - paths[1].mean(axis=0)) / 4 + 0.01 / len(forest)
+    weights, step = np.full(len(forest), 1 / len(forest)), 1 / np.linalg.norm(products, 2)
+    for _ in range(3000):
+        weights = np.maximum(weights - step * (products @ weights - target), 0)
+    weighed = forest.copy()
+    if weights.any():
+        weighed[:, :, 2] *= (weights / weights.mean())[:, None]
+    return weighed
 
 
 def base_failed() -> Column:
@@ -122,23 +154,45 @@ def measured(docs: DataFrame, *columns: Column) -> DataFrame:
     return stored(rows.select("doc_id", "text_key", "s.*", *rows.columns[3:]).withColumn("base_failed", base_failed()), "quality")
 
 
+def threshold_from(steps: pd.DataFrame, good_loss: float) -> float:
+    """The highest score that passes, from the numbers of ``good`` and ``bad`` documents per ``step`` of 0.001, highest first.
+
+    It lies halfway between the last step that passes and the first that does not, or 1 if all pass.
+    """
+    good, bad = steps["good"].sum(), steps["bad"].sum()
+    if not good:
+        return 1.0
+    if bad:
+        rejected = steps[["good", "bad"]].cumsum() - steps[["good", "bad"]]
+        last = int((rejected["good"] / good - rejected["bad"] / bad).to_numpy().argmin())
+    else:
+        last = int((steps["good"].cumsum() > good_loss * good).to_numpy().argmax())
+    above = steps["step"].iloc[last - 1] - 1 if last else 1000
+    return float((steps["step"].iloc[last] + above) / 2000)
+
+
 def fit_quality(rows: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> tuple[DataFrame, np.ndarray | None, float]:
     """The ``measured`` rows with their scores, the forest, and the highest score that passes.
 
     The forest is fitted on at most ``TREES * ROWS_PER_TREE`` documents that pass the fixed limits, picked by a hash of the
-    text. All documents are scored. The threshold comes from every labelled document (``labels``: ``doc_id``,
-    ``quality`` 0 or 1): the lowest one at which at most ``good_loss`` of the good ones score higher. Without
-    good labels the forest rejects nothing.
+    text; its trees are weighed by as many labelled documents of each kind (``labels``: ``doc_id``, ``quality`` 0 or 1). All
+    documents are scored. The threshold comes from every labelled document: the one with the least sum of the share of
+    good ones rejected and the share of bad ones kept. Without bad labels at most ``good_loss`` of the
+    good ones score higher; without good labels the forest rejects nothing.
     """
     rows = rows.select("doc_id", "text_key", *STATISTICS, "base_failed")
     sample = rows.where("NOT base_failed").orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas()
     forest = fit_forest(features(sample)) if len(sample) else None
+    labels = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
+    labelled = rows.where("NOT base_failed").join(labels, "doc_id")
+    bad, good = (
+        labelled.where(F.col("quality") == kind).orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas() for kind in (0, 1))
+    if len(good) and len(bad):
+        forest = weigh_trees(forest, features(good), features(bad))
     scored = stored(rows.withColumn("score", score_with(forest)), "quality-scores")
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    steps = scored.where("NOT base_failed").join(good, "doc_id").groupBy(F.ceil(F.col("score") * 1000).alias("step")).count().toPandas()
-    steps = steps.sort_values("step", ascending=False)
-    allowed = steps[steps["count"].cumsum() > good_loss * steps["count"].sum()]
-    return scored, forest, float(allowed["step"].iloc[0] / 1000 if len(allowed) else 1.0)
+    steps = scored.where("NOT base_failed").join(labels, "doc_id").groupBy(F.ceil(F.col("score") * 1000).alias("step")).agg(
+        F.expr("count_if(quality = 1) AS good"), F.expr("count_if(quality = 0) AS bad")).toPandas()
+    return scored, forest, threshold_from(steps.sort_values("step", ascending=False), good_loss)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> DataFrame:
@@ -153,7 +207,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, good_loss: float = GOOD_LO
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics and verdict for every document; the labelled documents set the forest's threshold."""
     judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return judged.select("doc_id", *STATISTICS[:5], "base_failed", "kept", "score", *STATISTICS[5:])
+    return judged.select("doc_id", *STATISTICS[:5], "base_failed", "kept", "score", *STATISTICS[5:7])
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
