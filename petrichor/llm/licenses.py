@@ -24,8 +24,8 @@ NOTICES = [
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa 4 0"),
 ]
-#: A text without any of these beginnings of words has no notice: every notice and phrase has one.
-HINTS = "licen[cs]|permission|redistribut"
+#: A text without any of these words has no notice: every key phrase holds one.
+HINTS = ("license", "permission", "redistribution", "cc")
 #: Rare words of a document that are looked up, and the least share of a notice that must stand in place.
 LOOKED_UP, LEAST_SHARE = 8, 0.6
 
@@ -51,10 +51,11 @@ def find_notices(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``places`` (start word and label of each basic phrase), ``labels`` (from notices) and
     ``score`` (largest share in place). Missing texts are empty; repeated rows are treated one by one.
     """
+    letter = WORD.removesuffix("+")
     lowered = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), F.lit(0))
     rows = stored(docs.select(
         "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
-        F.when(F.col("text").rlike(f"(?i){HINTS}"), lowered).alias("words"), F.monotonically_increasing_id().alias("row"),
+        F.when(F.col("text").rlike(f"(?i)(?<!{letter})(?:{'|'.join(HINTS)})(?!{letter})"), lowered).alias("words"), F.monotonically_increasing_id().alias("row"),
     ), "licences")
     index = F.broadcast(postings(docs.sparkSession))
     vocabulary = sorted({word for _, text, _ in NOTICES for word in text.split()})
