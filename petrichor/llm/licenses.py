@@ -26,8 +26,8 @@ NOTICES = [
 ]
 #: A text without any of these words has no notice: every key phrase holds one.
 HINTS = ("license", "permission", "redistribution", "cc")
-#: Rare words of a document that are looked up, and the least share of a notice that must stand in place.
-LOOKED_UP, LEAST_SHARE = 8, 0.6
+#: The least share of a notice's words that must stand in place.
+LEAST_SHARE = 0.6
 
 
 def postings(spark: SparkSession) -> DataFrame:
@@ -44,8 +44,8 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """Licence labels and phrase places for every row of ``docs`` (``doc_id``, ``text``).
 
     Words are counted in all texts. Those with a hint of a licence are indexed by word and position. The rarest
-    licence words of a document (by the number of documents that hold them) are looked up in the notices; the difference
-    of both positions says where the notice would begin. A label needs its whole key phrase and ``LEAST_SHARE`` of the notice's
+    word of each notice's key phrase (by the number of documents that hold it) is looked up in them; the difference
+    of both positions says where the notice would begin. A text with the whole phrase has that word, so no notice is missed. A label needs its whole key phrase and ``LEAST_SHARE`` of the notice's
     words in place there.
 
     Returns ``doc_id``, ``n_words``, ``places`` (start word and label of each basic phrase), ``labels`` (from notices) and
@@ -61,9 +61,9 @@ def find_notices(docs: DataFrame) -> DataFrame:
     vocabulary = sorted({word for _, text, _ in NOTICES for word in text.split()})
     found = stored(rows.where("words IS NOT NULL").select("row", F.posexplode("words").alias("at", "word")).where(F.col("word").isin(vocabulary)), "licence-words")
     spread = found.groupBy("word").agg(F.count_distinct("row").alias("documents"))  # a row per word of the notices at most
-    rare = found.join(F.broadcast(spread), "word").withColumn(
-        "rank", F.dense_rank().over(Window.partitionBy("row").orderBy("documents", "word"))).where(F.col("rank") <= LOOKED_UP)
-    starts = rare.join(index, "word").select("row", "notice", (rare["at"] - index["at"]).alias("start")).distinct()
+    rare = index.where("key").join(F.broadcast(spread), "word").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("notice").orderBy("documents", "word", "at"))).where("rank = 1")
+    starts = found.join(F.broadcast(rare), "word").select("row", "notice", (found["at"] - rare["at"]).alias("start")).distinct()
     in_place = found.join(index, "word").select("row", "notice", "label", "length", "key_length", "key", (found["at"] - index["at"]).alias("start"))
     matched = in_place.join(starts, ["row", "notice", "start"]).groupBy("row", "notice", "label", "start").agg(
         (F.count("*") / F.first("length")).alias("share"), (F.count_if("key") == F.first("key_length")).alias("whole"))
