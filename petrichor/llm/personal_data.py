@@ -26,11 +26,9 @@ KINDS = {
     "phone": (
         r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", "length(regexp_replace(m, '[^0-9]', '')) BETWEEN 8 AND 15"),
 }
-#: Characters on each side of an entity that count as its context.
-CONTEXT = 40
-#: A term gives an entity away if it shares at least so many different texts with it, and knowing the term yields this share of
-#: the information in the entity (pointwise mutual information over the entity's own).
-LEAST_TEXTS, DISCLOSURE = 3, 0.9
+#: A term gives an entity away if knowing the term yields this share of the information in the entity (pointwise mutual
+#: information over the entity's own).
+DISCLOSURE = 0.9
 SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{4,}"
 
@@ -51,6 +49,16 @@ def _literal(pattern: str) -> str:
     return "r'" + pattern.replace("'", r"\x27") + "'"
 
 
+def replaced(text: str, found: str, mark: str) -> str:
+    """SQL for the text with ``mark`` in place of every span ``f``; of overlapping spans the first one names the place."""
+    return f"""aggregate(
+        array_sort(transform({found}, f -> struct(f.start AS start, f.end AS end, f.kind AS kind))),
+        struct(0 AS at, '' AS clean),
+        (s, f) -> if(f.start < s.at, struct(greatest(s.at, f.end) AS at, s.clean AS clean), struct(
+            f.end AS at, concat(s.clean, substring({text}, s.at + 1, f.start - s.at), {mark}) AS clean)),
+        s -> concat(s.clean, substring({text}, s.at + 1)))"""
+
+
 def find_entities() -> Column:
     """Array of (kind, start, end, value) for the kinds in order, in code points; a missing text has none."""
     found = [
@@ -60,40 +68,48 @@ def find_entities() -> Column:
     return F.expr(f"concat({', '.join(found)})")
 
 
-def revealing_terms(rows: DataFrame, holders: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Terms that give an entity away, from their co-occurrence over the whole corpus.
+def discloses(total: int) -> Column:
+    """Whether a term gives an entity away, from the numbers of texts with both (``joint``) and with each, of ``total``."""
+    shared = F.log(F.lit(float(total)) * F.col("joint") / (F.col("n_term") * F.col("n_entity")))
+    return shared >= DISCLOSURE * F.log(F.lit(total + 1.0) / F.col("n_entity"))
+
+
+def suspected_terms(rows: DataFrame, total: int) -> DataFrame:
+    """Pairs of ``entity`` and ``term`` that may disclose, with ``joint`` and ``n_entity``, from whole texts.
 
-    ``rows`` has ``text_key`` and ``entities``, ``holders`` the different texts that hold each suspected term, and
-    ``pairs`` the number of texts (``joint``) in which term and entity stand close together. Copies of a text count once.
+    ``rows`` has ``text_key``, ``entities`` and ``words``, the terms outside the entities. Copies of a text count once. A pair
+    must recur in a second text: within a single one every rare word would seem to belong to the entity. A term's spread over
+    the texts with entities is the least it can have, so pairs that fail with it are settled here.
     """
-    spread = holders.groupBy("term").agg(F.count("*").alias("n_term"))
-    entities = rows.select("text_key", F.explode("entities.value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = rows.select("text_key").distinct().count()
-    shared = F.log(F.lit(float(total)) * F.col("joint") / (F.col("n_term") * F.col("n_entity")))
-    own = F.log(F.lit(total + 1.0) / F.col("n_entity"))
-    return pairs.join(spread, "term").join(entities, "entity").where(shared >= DISCLOSURE * own).select("term").distinct()
+    held = rows.select("text_key", F.explode("entities.value").alias("entity")).distinct()
+    recurring = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where("n_entity > 1")
+    words = stored(rows.where("size(entities) > 0").select("text_key", F.explode("words").alias("term")).distinct(), "entity-words")
+    spread = words.groupBy("term").agg(F.count("*").alias("n_term")).where("n_term > 1")
+    pairs = held.join(recurring, "entity").join(words, "text_key").groupBy("entity", "term").agg(
+        F.count("*").alias("joint"), F.first("n_entity").alias("n_entity")).where("joint > 1")
+    return stored(pairs.join(spread, "term").where(discloses(total)).drop("n_term"), "entity-terms")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data, and of terms that reveal it, for every row of ``docs`` (``doc_id``, ``text``).
 
-    Terms near an entity are suspects if several different texts have both. Their spread over all texts then tells
+    Terms that recur in the texts of an entity are suspects, wherever they stand. Their spread over all texts then tells
     how much of the entity they give away; those above ``DISCLOSURE`` are marked wherever they stand. Returns
     ``doc_id``, ``text_key``, ``entities`` (the kinds in order) and ``terms``, arrays of (kind, start, end, value). Missing texts have none,
     repeated rows are treated one by one, and other columns are not read.
     """
-    around = f"""concat_ws(' ', substring(text, greatest(1, e.start + 1 - {CONTEXT}), least(e.start, {CONTEXT})), substring(text, e.end + 1, {CONTEXT}))"""
-    near = f"transform(entities, e -> struct(e.value AS entity, regexp_extract_all({around}, {_literal(TERM)}, 0) AS terms))"
     rows = docs.select("doc_id", "text", text_key().alias("text_key"), find_entities().alias("entities"))
-    rows = stored(rows.withColumn("near", F.expr(near)).drop("text"), "entities")
-    pairs = rows.where("size(near) > 0").select("text_key", F.explode("near").alias("n")).select(
-        "text_key", "n.entity", F.explode("n.terms").alias("term")).distinct()
-    pairs = stored(pairs.groupBy("entity", "term").agg(F.count("*").alias("joint")).where(F.col("joint") >= LEAST_TEXTS), "entity-terms")
+    outside = f"array_distinct(regexp_extract_all({replaced('text', 'entities', repr(' '))}, {_literal(TERM)}, 0))"
+    rows = stored(rows.withColumn("words", F.expr(f"if(size(entities) > 0, {outside}, array())")).drop("text"), "entities")
+    total = rows.select("text_key").distinct().count()
+    pairs = suspected_terms(rows, total)
 
     suspects = stored(pairs.select("term").distinct(), "suspects")
     words = docs.select(text_key().alias("text_key"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
     holders = stored(words.join(suspects, "term", "left_semi").distinct(), "term-texts")
-    marked = holders.join(revealing_terms(rows, holders, pairs), "term").groupBy("text_key").agg(F.collect_set("term").alias("held"))
+    spread = holders.groupBy("term").agg(F.count("*").alias("n_term"))
+    revealing = pairs.join(spread, "term").where(discloses(total)).select("term").distinct()
+    marked = holders.join(revealing, "term").groupBy("text_key").agg(F.collect_set("term").alias("held"))
     marked = stored(marked.withColumnRenamed("text_key", "marked_key"), "marked-texts")
 
     letter = TERM.removesuffix("{4,}")
@@ -113,10 +129,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact(text: str, found: str) -> Column:
-    """The text with every span replaced by its kind in brackets; of overlapping spans the first one names the place."""
-    return F.expr(f"""aggregate(
-        array_sort(transform({found}, f -> struct(f.start AS start, f.end AS end, f.kind AS kind))),
-        struct(0 AS at, '' AS clean),
-        (s, f) -> if(f.start < s.at, struct(greatest(s.at, f.end) AS at, s.clean AS clean), struct(
-            f.end AS at, concat(s.clean, substring({text}, s.at + 1, f.start - s.at), '[', f.kind, ']') AS clean)),
-        s -> concat(s.clean, substring({text}, s.at + 1)))""")
+    """The text with every span replaced by its kind in brackets."""
+    return F.expr(replaced(text, found, "'[', f.kind, ']'"))
