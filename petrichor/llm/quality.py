@@ -171,22 +171,27 @@ def threshold_from(steps: pd.DataFrame, good_loss: float) -> float:
     return float((steps["step"].iloc[last] + above) / 2000)
 
 
+def sample_texts(rows: DataFrame) -> pd.DataFrame:
+    """The statistics of at most ``TREES * ROWS_PER_TREE`` different texts, picked by a hash; copies count once."""
+    texts = rows.select("text_key", *STATISTICS).distinct()
+    return texts.orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas()
+
+
 def fit_quality(rows: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> tuple[DataFrame, np.ndarray | None, float]:
     """The ``measured`` rows with their scores, the forest, and the highest score that passes.
 
-    The forest is fitted on at most ``TREES * ROWS_PER_TREE`` documents that pass the fixed limits, picked by a hash of the
+    The forest is fitted on at most ``TREES * ROWS_PER_TREE`` different texts that pass the fixed limits, picked by a hash of the
     text; its trees are weighed by as many labelled documents of each kind (``labels``: ``doc_id``, ``quality`` 0 or 1). All
     documents are scored. The threshold comes from every labelled document: the one with the least sum of the share of
     good ones rejected and the share of bad ones kept. Without bad labels at most ``good_loss`` of the
     good ones score higher; without good labels the forest rejects nothing.
     """
     rows = rows.select("doc_id", "text_key", *STATISTICS, "base_failed")
-    sample = rows.where("NOT base_failed").orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas()
+    sample = sample_texts(rows.where("NOT base_failed"))
     forest = fit_forest(features(sample)) if len(sample) else None
     labels = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     labelled = rows.where("NOT base_failed").join(labels, "doc_id")
-    bad, good = (
-        labelled.where(F.col("quality") == kind).orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas() for kind in (0, 1))
+    bad, good = (sample_texts(labelled.where(F.col("quality") == kind)) for kind in (0, 1))
     if len(good) and len(bad):
         forest = weigh_trees(forest, features(good), features(bad))
     scored = stored(rows.withColumn("score", score_with(forest)), "quality-scores")
