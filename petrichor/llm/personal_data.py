@@ -131,3 +131,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact(text: str, found: str) -> Column:
     """The text with every span replaced by its kind in brackets."""
     return F.expr(replaced(text, found, "'[', f.kind, ']'"))
+
+
+def redacted_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, and personal data and the terms that reveal it replaced in ``text`` by their kinds."""
+    found = find_personal_data(docs).where("size(entities) + size(terms) > 0").groupBy(F.col("text_key").alias("redacted_key")).agg(
+        F.any_value(F.concat("entities", "terms")).alias("redacted_spans"))
+    joined = docs.join(stored(found, "redactions"), text_key(docs["text"]) == F.col("redacted_key"), "left")
+    clean = F.when(F.col("redacted_key").isNull(), F.col("text")).otherwise(redact("text", "redacted_spans")).alias("text")
+    return joined.select(*[clean if c == "text" else F.col(f"`{c}`") for c in docs.columns])
