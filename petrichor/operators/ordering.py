@@ -1,11 +1,11 @@
 """Global ranks and running totals without a single-task window.
 
-A bare ``Window.orderBy`` moves a whole table into one task. Here the order
+A bare ``Window.orderBy`` moves a whole table into one task. Ranks come from one
+range exchange and the row numbers within its tasks. For running totals the order
 column is cut into buckets by fixed boundaries (quantiles of the data, or an
 even split of a known range such as a 32-bit hash), each bucket is totalled,
 the small bucket table gets its own running sum, and a window inside each
-``(group, bucket)`` finishes the job. Each task then holds at most about
-``rows_per_bucket`` rows, however large or skewed the input is.
+``(group, bucket)`` finishes the job.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from petrichor.session import stored
+
 ROWS_PER_BUCKET = 2_000_000
 # Largest bucket-offset table that is collected and broadcast; beyond it the
 # offsets are joined with a shuffle instead.
@@ -112,24 +114,30 @@ def running_totals(
     return out.drop(_BUCKET)
 
 
-def global_rank(
-    df: DataFrame,
-    order,
-    by=(),
-    rank_col: str = "rank",
-    descending: bool = False,
-    value_range=None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
-    """Add a 1-based row number per ``by`` group in ``order`` order."""
-    one = "_one_"
-    ranked = running_totals(
-        df.withColumn(one, F.lit(1).cast("bigint")),
-        order,
-        {one: rank_col},
-        by=by,
-        descending=descending,
-        value_range=value_range,
-        rows_per_bucket=rows_per_bucket,
-    )
-    return ranked.drop(one)
+def global_rank(df: DataFrame, order, by=(), rank_col: str = "rank", descending: bool = False, size_col: str | None = None) -> DataFrame:
+    """Add a 1-based row number per ``by`` group in ``order`` order, and with ``size_col`` the group's number of rows.
+
+    The input is computed once and stored, and one range exchange sorts it across tasks. Row numbers within a task plus
+    the rows that earlier tasks hold of the group give the rank. Equal rows are dealt out like others, so neither one
+    large group nor one very common value fills a task; their order among each other follows the stored table.
+    """
+    order_cols = [order] if isinstance(order, str) else list(order)
+    names, by = df.columns, list(by)
+    given = stored(df.withColumn("_tie", F.monotonically_increasing_id()), "unranked")
+    keys = [*[F.col(c).asc() for c in by], *_order_exprs(order_cols, descending), F.col("_tie").asc()]
+    # The ids ascend over the sorted tasks: the upper bits number the task, the lower 33 the row in it.
+    ranged = given.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie").withColumn("_at", F.monotonically_increasing_id())
+    ranged = stored(ranged.withColumn("_task", F.shiftright("_at", 33)), "ranked")
+
+    held = ranged.groupBy(*by, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    group = Window.partitionBy(*by)
+    earlier = F.sum("_rows").over(group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per task and group; stored, so that Spark knows its size and broadcasts it only while it is small.
+    starts = stored(held.select(
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], F.col("_task").alias("_held_by"),
+        (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_shift"), F.sum("_rows").over(group).alias("_size")), "rank-starts")
+    same = ranged["_task"] == starts["_held_by"]
+    for i, c in enumerate(by):
+        same = same & ranged[c].eqNullSafe(starts[f"_by{i}"])
+    sizes = [F.col("_size").alias(size_col)] if size_col else []
+    return ranged.join(starts, same).select(*names, (F.col("_at") + F.col("_shift")).alias(rank_col), *sizes)

@@ -7,8 +7,6 @@ work uses ``global_rank``, never a single-task window.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +29,9 @@ def train_test_split(df: DataFrame, key: str, test_size: float = 0.3, seed=0,
     if not exact:
         cut = int(test_size * HASH_SPACE)
         return with_h.withColumn(split_col, F.when(F.col("_h") < cut, "test").otherwise("train")).drop("_h")
-    n = df.count()
-    n_test = math.ceil(test_size * n)
-    ranked = global_rank(with_h, ["_h", key], rank_col="_r", value_range=(0, HASH_SPACE))
-    return ranked.withColumn(split_col, F.when(F.col("_r") <= n_test, "test").otherwise("train")).drop("_h", "_r")
+    ranked = global_rank(with_h, ["_h", key], rank_col="_r", size_col="_n")
+    in_test = F.col("_r") <= F.ceil(F.lit(float(test_size)) * F.col("_n"))
+    return ranked.withColumn(split_col, F.when(in_test, "test").otherwise("train")).drop("_h", "_r", "_n")
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 3, fold_col: str = "fold") -> DataFrame:
@@ -43,17 +40,15 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 3, fold_col:
     Fold ``i`` of a class with ``m`` rows holds ranks ``i*m//k + 1`` to
     ``(i+1)*m//k``, so sizes differ by at most one within a class.
     """
-    ranked = global_rank(df, key, by=[label], rank_col="_r")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_m"))
-    joined = ranked.join(F.broadcast(sizes), label)
+    ranked = global_rank(df.where(F.col(label).isNotNull()), key, by=[label], rank_col="_r", size_col="_m")
     fold = F.floor((F.col("_r") - 1) * F.lit(k) / F.col("_m")).cast("int")
-    return joined.withColumn(fold_col, fold).drop("_r", "_m")
+    return ranked.withColumn(fold_col, fold).drop("_r", "_m")
 
 
 def shuffle_epoch(df: DataFrame, key: str, epoch: int, seed=0, position_col: str = "position") -> DataFrame:
     """A seeded permutation 1..n of the rows for one epoch."""
     h = seeded_hash(f"{seed}:{epoch}", quoted(key))
-    ranked = global_rank(df.withColumn("_h", h), ["_h", key], rank_col=position_col, value_range=(0, HASH_SPACE))
+    ranked = global_rank(df.withColumn("_h", h), ["_h", key], rank_col=position_col)
     return ranked.drop("_h")
 
 

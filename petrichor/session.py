@@ -44,13 +44,21 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
 def stored(df, name: str):
     """Write ``df`` as Parquet to a new folder under the shared one and return the table read back.
 
-    Later passes read only the columns they need, survive lost executors and know the table's size.
+    Later passes read only the columns they need, survive lost executors and know the table's size. The folder
+    is deleted when the application ends.
     """
     path = fresh_work_path(df.sparkSession, name)
     df.write.parquet(path)
+    _delete_at_end(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have the file system delete a folder that this run has made once the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     context = df.sparkSession.sparkContext

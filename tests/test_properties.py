@@ -21,15 +21,44 @@ def _random_rows(n=600, seed=3):
     return [(i, rnd.choice(["a", "b", "c"]), rnd.randint(0, 40), rnd.random()) for i in range(n)]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 37])
-def test_global_rank_matches_window(spark, rows_per_bucket):
-    df = spark.createDataFrame(_random_rows(), "id long, g string, v int, x double")
-    got = global_rank(df, ["v", "id"], by=["g"], rows_per_bucket=rows_per_bucket).select("id", "rank")
-    w = Window.partitionBy("g").orderBy("v", "id")
-    want = df.select("id", F.row_number().over(w).alias("rank"))
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles apart, so that ranks have to be carried from task to task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_global_rank_matches_window(spark, many_tasks, descending):
+    rows = [(i, None if g == "c" else g, v, x) for i, g, v, x in _random_rows()]
+    df = spark.createDataFrame(rows, "id long, g string, v int, x double")
+    got = global_rank(df, ["v", "id"], by=["g"], descending=descending, size_col="n").select("id", "rank", "n")
+    group = Window.partitionBy("g")
+    order = [F.col(c).desc() if descending else F.col(c) for c in ("v", "id")]
+    want = df.select("id", F.row_number().over(group.orderBy(*order)).alias("rank"), F.count("*").over(group).alias("n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_ranking_computes_its_input_once_and_spreads_ties(spark, many_tasks):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    df = spark.range(20_000).selectExpr("if(id % 10 < 9, 7, id) AS v", "'x' AS g").mapInPandas(counted, "v long, g string")
+    ranked = global_rank(df, "v", by=["g"])
+    assert ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first() == (20_000, 1, 20_000)
+    assert ranked.where("v > 7").agg(F.min("rank")).first()[0] == 18_001
+    assert seen.value == 20_000
+
+
+def test_ranking_an_empty_table(spark):
+    assert global_rank(spark.range(0), "id", size_col="n").collect() == []
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_across_buckets(spark, descending):
     df = spark.createDataFrame(_random_rows(), "id long, g string, v int, x double")
@@ -134,12 +163,12 @@ def test_fast_and_plain_wordpiece_agree(spark, odd):
         assert text_ops.subword_tokens(t, vocab) == enc.tokens, t
 
 
-def test_global_rank_orders_timestamps_and_dates(spark):
+def test_global_rank_orders_timestamps_and_dates(spark, many_tasks):
     import datetime as dt
     base = dt.datetime(2020, 1, 1)
     rows = [(i, base + dt.timedelta(minutes=(i * 37) % 500), (base + dt.timedelta(days=i % 9)).date()) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, ts timestamp, d date")
     for col in ("ts", "d"):
-        got = global_rank(df, [col, "id"], rows_per_bucket=29).select("id", "rank")
+        got = global_rank(df, [col, "id"]).select("id", "rank")
         want = df.select("id", F.row_number().over(Window.orderBy(col, "id")).alias("rank"))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
