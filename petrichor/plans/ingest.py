@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from petrichor.functions.flags import yes_no_flag
 from petrichor.operators import profile
 from petrichor.operators.clean import align_by_key, attach_columns
 from petrichor.operators.upsert import latest_per_key, read_current, upsert_by_month
-from petrichor.session import fresh_work_path, work_path
-from petrichor.sources import landed
+from petrichor.session import fresh_work_path, stored, work_path
+from petrichor.sources import csv_records, landed
+from petrichor.sources.store import write_version
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import EXPORT_COLUMNS, KEY, NUMERIC_COLUMNS, STATION_DAY
 
@@ -35,6 +38,51 @@ def sentence_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.select("path", "line_no", "split", "sentence", "label")
 
 
+def any_csv_ingest(spark: SparkSession, data_dir: str, lines_per_part: int = 100_000) -> DataFrame:
+    """Read the landed CSV files without a given layout and profile each column of each file.
+
+    The good records of all files with the same columns and types become one typed table, partitioned by file; bad records go
+    to quarantine with a reason.
+    """
+    lines = landed_lines(spark, data_dir).where(F.col("path").endswith(".csv"))
+    order = F.struct("line_no", "line_id")
+    headers, rows = csv_records.csv_rows(csv_records.csv_records(
+        lines.select("path", F.floor(F.col("line_no") / lines_per_part).alias("part"), order.alias("place"), "line")))
+    tables = fresh_work_path(spark, "tables", "any_csv_ingest")
+    bad = rows.where("reason IS NOT NULL")
+    write_version(bad.select("path", F.col("place.line_no").alias("line_no"), "reason", "record"), f"{tables}/quarantine")
+
+    good = rows.where("reason IS NULL")
+    cells = good.select("path", F.posexplode("fields").alias("at", "cell"))
+    columns = headers.select("path", F.posexplode("names").alias("at", "column"))
+    found = columns.join(csv_records.column_types(cells, ["path", "at"]), ["path", "at"], "left")
+    profile = stored(found.select(
+        "path", (F.col("at") + 1).alias("position"), "column", F.coalesce("type", F.lit("double")).alias("type"),
+        F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("missing", F.lit(0)).alias("missing"), "mean"), "csv-profile")
+
+    layouts = profile.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("position", "column", "type"))).alias("layout"))
+    _write_layouts(good.join(layouts, "path"), tables)
+    return profile
+
+
+def _write_layouts(rows: DataFrame, root: str) -> None:
+    """Write CSV rows as one typed table per distinct layout, under a name derived from the layout."""
+    rows = write_version(rows.select("path", "fields", "layout", F.hex(F.xxhash64("layout")).alias("table")), f"{root}/rows", ["table"])
+    layouts = rows.groupBy("table").agg(F.any_value("layout").alias("layout")).collect()
+
+    def write(row) -> None:
+        taken, columns = {"path"}, []
+        for field in row.layout:
+            # A missing or repeated name gets its position, since a table needs distinct ones.
+            name = field.column if field.column and field.column.lower() not in taken else f"{field.column}_{field.position}"
+            taken.add(name.lower())
+            columns.append(csv_records.typed(F.get("fields", F.lit(field.position - 1)), field.type).alias(name))
+        write_version(rows.where(F.col("table") == row.table).select("path", *columns), f"{root}/{row.table}", ["path"])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, layouts))
+
+
 def weather_observation_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the deliveries into the current observation table (one row per station and day, latest wins).
 

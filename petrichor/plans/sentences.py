@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrichor.operators import clean, sampling
-from petrichor.sources.store import write_partitioned
+from petrichor.sources.store import write_version
 from petrichor.sources.tables import read_table
 from petrichor.session import work_path
 
@@ -96,10 +96,10 @@ HAVING count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE sp
 
 
 def materialize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sentences partitioned by split (replacing any earlier copy) and read them back."""
+    """Write the sentences partitioned by split, as the table's newest version, and read them back."""
     df = sentences(spark, data_dir, [KEY, "split", "sentence", "label"])
     path = work_path(spark, "tables", "labelled_sentences_by_split")
-    return write_partitioned(df, path, ["split"]).select(KEY, "split", "sentence", "label")
+    return write_version(df, path, ["split"]).select(KEY, "split", "sentence", "label")
 
 
 SENTENCES_ONCE_SQL = _DEDUP + " SELECT sentence_id, split, sentence, label FROM d"

@@ -15,7 +15,7 @@ from petrichor.functions import text as T
 from petrichor.operators import text as ops
 from petrichor.plans.sentences import sentences
 from petrichor.session import work_path
-from petrichor.sources.store import write_partitioned
+from petrichor.sources.store import write_version
 from petrichor.sources.tables import read_table
 
 KEY = "sentence_id"
@@ -175,7 +175,7 @@ def sentence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = ops.vocabulary(vocab_table(spark, data_dir))
     encoded = encode_sentences(encodable(spark, data_dir), vocab)
     path = work_path(spark, "tables", "encoded_sentences")
-    return write_partitioned(encoded, path, ["split"]).select(KEY, "split", "label", "input_ids", "attention_mask")
+    return write_version(encoded, path, ["split"]).select(KEY, "split", "label", "input_ids", "attention_mask")
 
 
 def _piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrichor.sources.csv_records import csv_records, file_lines
 from petrichor.sources.landed import csv_fields, parse_csv_lines
 from petrichor.sources.weather import EXPORT_COLUMNS, NUMERIC_COLUMNS
 
@@ -17,12 +18,12 @@ from petrichor.sources.weather import EXPORT_COLUMNS, NUMERIC_COLUMNS
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed weather observations from headed CSV files; a column absent from a file is null.
 
-    Files may have different headers: each line is read by its own file's, which is the line that names ``Date``.
+    Files may have different headers: each record is read by its own file's, which is the one that names ``Date``.
     A cell that cannot be read as its column's type is null.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    records = csv_records(file_lines(spark, path)).select("path", F.col("record").alias("line"))
     header = F.exists(csv_fields(F.col("line")), lambda f: F.trim(F.replace(f, F.lit('"'), F.lit(""))) == "Date")
-    numbered = lines.withColumn("line_no", F.when(header, 1).otherwise(2))
+    numbered = records.withColumn("line_no", F.when(header, 1).otherwise(2))
     return parse_csv_lines(numbered, EXPORT_COLUMNS, NUMERIC_COLUMNS, ["Date"]).select(*EXPORT_COLUMNS)
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petrichor.sources.store import write_version
+
 # Cell texts, after trimming, that mean "missing".
 NULL_MARKERS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL"]
 
@@ -24,7 +26,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _BLANK = r"^\s*$"
 
 
-def _unquote(c: Column) -> Column:
+def unquoted(c: Column) -> Column:
     quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
     inner = F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(c)
@@ -44,7 +46,7 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], double_columns: list[s
     its field count differs from the header's, a date is not yyyy-mm-dd, or a
     double cell is neither a decimal number nor a missing marker.
     """
-    header_names = F.transform(csv_fields(F.col("line")), _unquote)
+    header_names = F.transform(csv_fields(F.col("line")), unquoted)
     headers = lines.where(F.col("line_no") == 1).select(
         "path", F.transform(header_names, lambda f: F.trim(f)).alias("_header"))
     # Per file, once: the field count and each wanted column's 1-based position (0 when absent).
@@ -58,7 +60,7 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], double_columns: list[s
     for i in range(len(columns)):
         pos = F.col(f"_p{i}")
         raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-        picked.append(_unquote(raw).alias(f"_u{i}"))
+        picked.append(unquoted(raw).alias(f"_u{i}"))
     staged = joined.select("path", "line_no", "line", F.size("_fields").alias("_n"), "_width", *picked)
 
     # Stage 2: trimmed values with missing markers as null, and one flag per check.
@@ -110,16 +112,14 @@ def parse_tsv_lines(lines: DataFrame, split_pattern: str) -> DataFrame:
         F.when(has_tab, sentence).alias("_s"),
         F.when(label.isin("0", "1"), label.cast("int")).alias("label"),
     )
-    return out.withColumn("sentence", _unquote(F.col("_s"))).select(
+    return out.withColumn("sentence", unquoted(F.col("_s"))).select(
         "path", "line_no", "reason", "line", "split", "sentence", "label")
 
 
-def write_outcomes(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write good and bad lines in one pass; return (good rows, quarantined lines)."""
+def write_outcomes(parsed: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write good and bad lines in one pass, as the newest version of the table under ``root``; return (good rows, quarantined lines)."""
     staged = parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("bad"))
-    staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    spark = parsed.sparkSession
-    back = spark.read.schema(staged.schema).parquet(path)
+    back = write_version(staged, root, ["outcome"])
     good = back.where(F.col("outcome") == "good").drop("outcome", "reason", "line")
     bad = back.where(F.col("outcome") == "bad").select("path", "line_no", "reason", "line")
     return good, bad

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from petrichor.operators.clean import attach_columns
 from petrichor.operators.upsert import merge_latest, read_current, upsert_by_month
+from petrichor.plans import ingest, sentences, text_encoding
 from petrichor.session import fresh_work_path
 from petrichor.sources import landed
 from petrichor.sources.files import read_weather_csv
+from petrichor.sources.store import read_newest, versions, write_version
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import EXPORT_COLUMNS, NUMERIC_COLUMNS
 from tests.conftest import data_root
@@ -185,6 +187,28 @@ def test_csv_cells_of_any_length_and_files_without_header(spark):
 
 def test_csv_files_with_different_headers(spark, tmp_path):
     (tmp_path / "old.csv").write_text("Date,Location,Rainfall\n2020-01-01,A,30\n")
-    (tmp_path / "new.csv").write_text("Date,Location,Evaporation,Rainfall\n2020-01-02,B,5,7\n")
+    (tmp_path / "new.csv").write_text('Date,Location,Evaporation,Rainfall\n2020-01-02,B,5,7\n2020-01-03,"C\nNorth",1,2\n')
     rows = {r.Location: (r.Rainfall, r.Evaporation) for r in read_weather_csv(spark, str(tmp_path)).collect()}
-    assert rows == {"A": (30.0, None), "B": (7.0, 5.0)}
+    assert rows == {"A": (30.0, None), "B": (7.0, 5.0), "C\nNorth": (2.0, 1.0)}
+
+
+def test_each_write_leaves_earlier_versions_to_their_readers(spark):
+    root = fresh_work_path(spark, "tests")
+    first = write_version(spark.range(3).withColumn("s", F.lit("7")), root, ["s"])
+    second = write_version(spark.range(5), root)
+    assert (first.count(), second.count(), read_newest(spark, root).count()) == (3, 5, 5) and first.first().s == "7"
+    spark.range(9).write.parquet(f"{root}/v=00000003-broken")
+    (success,) = [f for f in os.listdir(f"{root}/v=00000003-broken") if f == "_SUCCESS"]
+    os.rename(f"{root}/v=00000003-broken/{success}", f"{root}/v=00000003-broken/_lost")
+    assert read_newest(spark, root).count() == 5
+    last = write_version(spark.range(1), root, keep=2)
+    assert last.count() == 1 and second.count() == 5 and len(versions(spark, root)) == 2
+    assert os.path.exists(f"{root}/v=00000003-broken")
+
+
+@pytest.mark.parametrize("job", [
+    ingest.weather_csv_ingest, ingest.sentence_tsv_ingest, sentences.materialize_splits, text_encoding.sentence_encoding])
+def test_a_later_run_leaves_earlier_results_alone(spark, sf001, sf0001, job):
+    earlier = job(spark, sf001)
+    count = earlier.count()
+    assert job(spark, sf0001).count() < count == earlier.count()
