@@ -160,14 +160,16 @@ def maxlen_for(split) -> F.Column:
     return F.when(split == "train", F.lit(TRAIN_MAXLEN)).otherwise(F.lit(VAL_MAXLEN))
 
 
+def fixed_inputs(ids: F.Column, maxlen, vocab: dict) -> tuple[F.Column, F.Column]:
+    """``input_ids`` and ``attention_mask`` of ``maxlen`` positions from a text's subword ids."""
+    return (T.fixed_length(ids, maxlen, vocab[T.CLS], vocab[T.SEP], vocab[T.PAD]).cast("array<int>").alias("input_ids"),
+            T.length_mask(F.size(ids), maxlen).alias("attention_mask"))
+
+
 def encode_sentences(df: DataFrame, vocab: dict) -> DataFrame:
     """Fixed-length subword ids and masks for a table of (sentence_id, split, label, sentence)."""
-    m = maxlen_for(F.col("split"))
     wp = df.withColumn("_wp", ops.wordpiece_column(F.col("sentence"), vocab))
-    return wp.select(
-        KEY, "split", "label",
-        T.fixed_length(F.col("_wp.ids"), m, vocab[T.CLS], vocab[T.SEP], vocab[T.PAD]).cast("array<int>").alias("input_ids"),
-        T.length_mask(F.size("_wp.ids"), m).alias("attention_mask"))
+    return wp.select(KEY, "split", "label", *fixed_inputs(F.col("_wp.ids"), maxlen_for(F.col("split")), vocab))
 
 
 def sentence_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
