@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrichor.llm.rows import text_key
+from petrichor.llm.rows import listed_in, text_key
 from petrichor.session import stored
 from petrichor.sources.tables import read_table
 
@@ -30,35 +30,37 @@ KINDS = {
 #: information over the entity's own).
 DISCLOSURE = 0.9
 SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{4,}"
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{2,}"
+
+
+def scan(items: str, carried: str, step: str, found: str) -> str:
+    """SQL for a fold over ``items`` whose ``step`` appends to the list ``s.found`` and moves the number ``s.at`` on.
+
+    The items are folded in about as many chunks as each chunk has items, so that an append copies a short list only. ``carried`` gives ``s.at`` at
+    the start of a chunk from the ``earlier`` items.
+    """
+    folded = f"""aggregate(
+        slice(items, chunk * width + 1, width), struct({carried} AS at, CAST(array() AS {found}) AS found), (s, x) -> {step}, s -> s.found)"""
+    chunks = "if(width > 0, sequence(0, (size(items) - 1) div width), array())"
+    each = f"flatten(transform({chunks}, chunk -> transform(array(slice(items, 1, chunk * width)), earlier -> {folded})[0]))"
+    return f"transform(array({items}), items -> transform(array(int(ceil(sqrt(size(items))))), width -> {each})[0])[0]"
 
 
 def spans(text: str, pattern: str, condition: str, kind: str) -> str:
-    """SQL for the matches that meet the condition: the pieces between all matches give the positions."""
-    return f"""aggregate(
-        zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0), (gap, m) -> struct(gap, m)),
-        struct(0 AS at, CAST(array() AS {SPANS}) AS found),
-        (s, x) -> transform(array(x.m), m -> struct(
-            s.at + length(x.gap) + coalesce(length(m), 0) AS at,
+    """SQL for the matches that meet the condition: the lengths of the pieces between all matches give the positions."""
+    return scan(
+        f"zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0), (gap, m) -> struct(length(gap) AS gap, length(m) AS length, m))",
+        "aggregate(earlier, 0, (a, x) -> a + x.gap + coalesce(x.length, 0))",
+        f"""transform(array(x.m), m -> struct(
+            s.at + x.gap + coalesce(x.length, 0) AS at,
             if(m IS NOT NULL AND {condition}, array_append(s.found, struct(
-                '{kind}' AS kind, s.at + length(x.gap) AS start, s.at + length(x.gap) + length(m) AS end, m AS value)), s.found) AS found))[0],
-        s -> s.found)"""
+                '{kind}' AS kind, s.at + x.gap AS start, s.at + x.gap + x.length AS end, m AS value)), s.found) AS found))[0]""", SPANS)
 
 
 def _literal(pattern: str) -> str:
     return "r'" + pattern.replace("'", r"\x27") + "'"
 
 
-def replaced(text: str, found: str, mark: str) -> str:
-    """SQL for the text with ``mark`` in place of every span ``f``; of overlapping spans the first one names the place."""
-    return f"""aggregate(
-        array_sort(transform({found}, f -> struct(f.start AS start, f.end AS end, f.kind AS kind))),
-        struct(0 AS at, '' AS clean),
-        (s, f) -> if(f.start < s.at, struct(greatest(s.at, f.end) AS at, s.clean AS clean), struct(
-            f.end AS at, concat(s.clean, substring({text}, s.at + 1, f.start - s.at), {mark}) AS clean)),
-        s -> concat(s.clean, substring({text}, s.at + 1)))"""
-
-
 def find_entities() -> Column:
     """Array of (kind, start, end, value) for the kinds in order, in code points; a missing text has none."""
     found = [
@@ -99,25 +101,33 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     repeated rows are treated one by one, and other columns are not read.
     """
     rows = docs.select("doc_id", "text", text_key().alias("text_key"), find_entities().alias("entities"))
-    outside = f"array_distinct(regexp_extract_all({replaced('text', 'entities', repr(' '))}, {_literal(TERM)}, 0))"
+    outside = "text"
+    for _, pattern, _ in KINDS.values():
+        outside = f"regexp_replace({outside}, {_literal(pattern)}, ' ')"
+    outside = f"array_distinct(regexp_extract_all({outside}, {_literal(TERM)}, 0))"
     rows = stored(rows.withColumn("words", F.expr(f"if(size(entities) > 0, {outside}, array())")).drop("text"), "entities")
     total = rows.select("text_key").distinct().count()
     pairs = suspected_terms(rows, total)
 
+    # Only words that may be suspects, and texts that may hold revealing terms, leave the task that reads them.
     suspects = stored(pairs.select("term").distinct(), "suspects")
     words = docs.select(text_key().alias("text_key"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    holders = stored(words.join(suspects, "term", "left_semi").distinct(), "term-texts")
+    holders = stored(words.where(listed_in("term", suspects)).distinct().join(suspects, "term", "left_semi"), "term-texts")
     spread = holders.groupBy("term").agg(F.count("*").alias("n_term"))
     revealing = pairs.join(spread, "term").where(discloses(total)).select("term").distinct()
     marked = holders.join(revealing, "term").groupBy("text_key").agg(F.collect_set("term").alias("held"))
     marked = stored(marked.withColumnRenamed("text_key", "marked_key"), "marked-texts")
+    marked_keys = marked.select("marked_key")
 
-    letter = TERM.removesuffix("{4,}")
+    letter = TERM.removesuffix("{2,}")
     pattern = f"concat({_literal(f'(?<!{letter})(?:')}, array_join(held, '|'), {_literal(f')(?!{letter})')})"
-    located = docs.select("text").join(marked, text_key(docs["text"]) == marked["marked_key"]).select(
-        F.col("marked_key").alias("text_key"), F.expr(spans("text", pattern, "true", "term")).alias("terms"))
-    terms = located.groupBy("text_key").agg(F.any_value("terms").alias("terms"))
-    return rows.join(terms, "text_key", "left").select("doc_id", "text_key", "entities", F.expr(f"coalesce(terms, CAST(array() AS {SPANS}))").alias("terms"))
+    holding = docs.select("text", text_key().alias("text_key")).where(listed_in("text_key", marked_keys)).distinct()
+    located = holding.join(marked, F.col("text_key") == F.col("marked_key"))
+    # Stored, so that Spark may split the rows of a very common text over several tasks of the join.
+    terms = stored(located.select("text_key", F.expr(spans("text", pattern, "true", "term")).alias("terms")), "term-places")
+    may_hold, none = listed_in("text_key", marked_keys), F.expr(f"CAST(array() AS {SPANS})")
+    found = rows.where(may_hold).join(terms, "text_key", "left").select("doc_id", "text_key", "entities", F.coalesce("terms", none).alias("terms"))
+    return found.unionByName(rows.where(~may_hold).select("doc_id", "text_key", "entities", none.alias("terms")))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +139,18 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact(text: str, found: str) -> Column:
-    """The text with every span replaced by its kind in brackets."""
-    return F.expr(replaced(text, found, "'[', f.kind, ']'"))
+    """The text with every span replaced by its kind in brackets; of overlapping spans the first one names the place.
+
+    In UTF-32 every character has four bytes, so a piece is cut out without counting characters from the start.
+    """
+    piece = "decode(substring(wide, 4 * {0} + 1, 4 * ({1} - {0})), 'UTF-32')"
+    pieces = scan(
+        f"array_sort(transform({found}, f -> struct(f.start AS start, f.end AS end, f.kind AS kind)))",
+        "coalesce(array_max(earlier.end), 0)",
+        f"""if(x.start < s.at, struct(greatest(s.at, x.end) AS at, s.found AS found), struct(
+            x.end AS at, array_append(s.found, concat({piece.format('s.at', 'x.start')}, '[', x.kind, ']')) AS found))""", "array<string>")
+    rest = piece.format(f"array_max({found}.end)", f"length({text})")
+    return F.expr(f"transform(array(encode({text}, 'UTF-32')), wide -> concat(array_join({pieces}, ''), {rest}))[0]")
 
 
 def redacted_documents(docs: DataFrame) -> DataFrame:

@@ -76,8 +76,9 @@ def scan_versions(docs: DataFrame, ledger: str, rules: dict = RULES) -> DataFram
     known = known.where(F.col("rule.rules").isin(wanted) & (F.size("findings") > 0)).select(
         "blob", F.explode(F.filter("findings", lambda f: f["kind"] == F.split_part("rule.rules", F.lit(":"), F.lit(1)))).alias("f"))
     order = F.array_position(F.array(*map(F.lit, rules)), F.col("f.kind"))
-    found = known.select("blob", F.struct("f.start", order.alias("order"), "f.end", "f.kind").alias("f")).groupBy("blob").agg(
-        F.sort_array(F.collect_set("f")).alias("findings"))
+    # Stored, so that Spark may split the rows of a very common text over several tasks of the join.
+    found = stored(known.select("blob", F.struct("f.start", order.alias("order"), "f.end", "f.kind").alias("f")).groupBy("blob").agg(
+        F.sort_array(F.collect_set("f")).alias("findings")), "findings")
     return rows.join(found, "blob", "left").select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
