@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from petrichor.functions.missing import is_missing, quoted
 from petrichor.operators.profile import sparse_columns
+from petrichor.session import stored
+
+#: Cells that the keys of a group are dealt into when the smallest are sought.
+KEY_CELLS = 256
 
 
 def once_per_key(df: DataFrame, key, columns=None) -> DataFrame:
@@ -49,17 +53,19 @@ def drop_incomplete_rows(df: DataFrame, columns=None) -> DataFrame:
 def first_rows(df: DataFrame, key: str, n: int = 5, by=()) -> DataFrame:
     """The rows holding the ``n`` smallest distinct key values (per ``by`` group), copies once.
 
-    One pass over the keys finds the wanted ones, with at most ``n`` per group and task shuffled to
-    the next step; the rows are then selected by key. Rows without a key or group are left out.
+    Keys are dealt into ``KEY_CELLS`` cells by their hash, and each task sends on the smallest key of each cell. The ``n``-th smallest of
+    these bounds the wanted keys from above, so a second scan passes on few rows, however often a record was sent. Rows
+    without a key or group are left out.
     """
-    names = [*by, key]
-    keys = df.select(*[quoted(c).alias(c) for c in names]).dropna(subset=names).distinct()
-    if by:
-        nth = F.row_number().over(Window.partitionBy(*[quoted(c) for c in by]).orderBy(quoted(key)))
-        keys = keys.withColumn("_nth", nth).where(F.col("_nth") <= n).drop("_nth")
-    else:
-        keys = keys.orderBy(quoted(key)).limit(n)
-    return df.join(keys, names, "left_semi").select(*[quoted(c) for c in df.columns]).distinct()
+    groups = [quoted(c) for c in by] or [F.lit(0)]
+    named = [g.alias(f"_g{i}") for i, g in enumerate(groups)]
+    names = [f"_g{i}" for i in range(len(groups))]
+    cells = df.where(quoted(key).isNotNull()).groupBy(*named, F.pmod(F.hash(quoted(key)), F.lit(KEY_CELLS)).alias("_cell")).agg(F.min(quoted(key)).alias("_key"))
+    smallest = cells.withColumn("_nth", F.row_number().over(Window.partitionBy(*names).orderBy("_key"))).where(F.col("_nth") <= n)
+    bounds = stored(smallest.groupBy(*names).agg(F.max("_key").alias("_bound")), "key-bounds")
+    near = df.select(*[quoted(c) for c in df.columns], *named).join(bounds, names).where(quoted(key) <= F.col("_bound")).drop("_bound").distinct()
+    nth = F.dense_rank().over(Window.partitionBy(*names).orderBy(quoted(key)))
+    return near.withColumn("_nth", nth).where(F.col("_nth") <= n).select(*[quoted(c) for c in df.columns])
 
 
 def lookup_rows(df: DataFrame, key: str, ids) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -18,12 +19,61 @@ from pyspark.sql import functions as F
 
 from petrichor.functions.flags import text_or_missing, yes_no_flag
 from petrichor.functions.missing import nan_to_null, quoted
+from petrichor.operators.ordering import global_rank
+
+#: Indicator columns that one-hot encoding adds at most.
+MOST_INDICATORS = 10_000
 
 
 def category_levels(df: DataFrame, columns) -> dict:
-    """Distinct non-null values per column, sorted; each becomes a column of its own when encoded."""
-    row = df.agg(*[F.array_sort(F.collect_set(quoted(c))).alias(c) for c in columns]).collect()[0]
-    return {c: list(row[c]) for c in columns}
+    """Distinct non-null values per column, sorted; each becomes a column of its own when encoded.
+
+    Equal values merge within each task. More than ``MOST_INDICATORS`` values are an error, as no table can have so many columns.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), quoted(c).cast("string").alias("text")) for i, c in enumerate(columns)]))
+    found = df.select(pairs.alias("p")).where("p.text IS NOT NULL").select("p.*").distinct().limit(MOST_INDICATORS + 1).collect()
+    if len(found) > MOST_INDICATORS:
+        raise ValueError(f"more than {MOST_INDICATORS} values in {list(columns)}; encode them with indicator_vectors")
+    return {c: sorted((r.text for r in found if r.i == i), key=str.encode) for i, c in enumerate(columns)}
+
+
+def value_index(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values of a column as ``value``, numbered from 0 in ascending order as ``index``.
+
+    The index stays distributed, so a column may have any number of values. Store it to encode later rows alike.
+    """
+    values = df.select(quoted(column).alias("value")).where("value IS NOT NULL").distinct()
+    return global_rank(values, "value", rank_col="index").select("value", (F.col("index") - 1).alias("index"))
+
+
+def with_index(df: DataFrame, column: str, index: DataFrame, output: str) -> DataFrame:
+    """Add the number of each row's value in a stored ``value_index``; null for a missing or unknown value."""
+    numbered = index.select(F.col("value").alias("_value"), F.col("index").alias(output))
+    return df.join(numbered, quoted(column) == F.col("_value"), "left").drop("_value")
+
+
+def indicator_vectors(df: DataFrame, column: str, index: DataFrame, output: str = "indicators") -> DataFrame:
+    """Add a sparse 0/1 vector with one place per value of ``index``, however many there are; all zeros for a missing or unknown value."""
+    places = index.count()
+    # The encoder leaves its last category out, which here stands for rows without a value.
+    encoder = OneHotEncoder(inputCols=["_index"], outputCols=[output]).fit(df.sparkSession.createDataFrame([(float(max(places, 1)),)], "_index double"))
+    numbered = with_index(df, column, index, "_index")
+    return encoder.transform(numbered.withColumn("_index", F.coalesce(F.col("_index"), F.lit(max(places, 1))).cast("double"))).drop("_index")
+
+
+def label_indicators(df: DataFrame, column: str, index: DataFrame, output: str = "indicators") -> DataFrame:
+    """Binarize a label column by the classes of a stored ``value_index``: add an int array.
+
+    With two classes it has one element, 1 for the later class; with three or more it has one per class, 1 at the row's own; with a
+    single class it is one 0. A missing or unknown label gives null.
+    """
+    classes = index.count()
+    own = F.col("_class").cast("int")
+    if classes > 2:
+        array = F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), lambda i: (i == own).cast("int"))
+    else:
+        array = F.array(own)
+    return with_index(df, column, index, "_class").withColumn(output, F.when(own.isNotNull(), array)).drop("_class")
 
 
 def one_hot(df: DataFrame, columns, levels: dict | None = None, keep=None) -> DataFrame:

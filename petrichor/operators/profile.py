@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from petrichor.functions.missing import (
     float_fields, is_missing, missing_sql, present, present_sql, quoted, sql_name, sql_string,
 )
-from petrichor.operators.ordering import running_totals
-from petrichor.session import materialize
+
+#: Values that a quantile's range may hold when they are ordered, and the accuracy of the sketches that narrow it.
+VALUES_SELECTED, SKETCH_ACCURACY = 100_000, 10_000
 
 
 def _explode_structs(df: DataFrame, structs) -> DataFrame:
@@ -95,13 +96,6 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(quoted(column)).distinct()
 
 
-def _values_long(df: DataFrame, columns) -> DataFrame:
-    """(column index, value) pairs of the non-missing values of the given float columns."""
-    fields = float_fields(df, columns)
-    pairs = ", ".join(f"named_struct('column', {i}, 'value', CAST({present_sql(f)} AS DOUBLE))" for i, f in enumerate(fields))
-    return df.selectExpr(f"inline(array({pairs}))").where(F.col("value").isNotNull())
-
-
 def _moments(df: DataFrame, columns, approx_accuracy=None) -> DataFrame:
     parts = []
     for f in float_fields(df, columns):
@@ -114,61 +108,80 @@ def _moments(df: DataFrame, columns, approx_accuracy=None) -> DataFrame:
     return _one_row_per_column(df, parts)
 
 
-def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), group: str = "column",
-                    value: str = "value") -> DataFrame:
-    """Linearly interpolated quantiles per group, computed without holding a group in one task.
-
-    Quantile p is the value at 0-based position ``p * (n - 1)`` of the
-    ascending values. Values are counted per distinct value (a distributed
-    aggregate), their cumulative counts come from ``running_totals``, and the
-    two neighbours of each position are picked with a broadcast of the small
-    position table.
+class _Bracket:
+    """A range of one column that holds two neighbouring places (from 0) of its ascending values."""
+
+    def __init__(self, value: str, count: int, prob: float):
+        self.value, self.position = value, prob * (count - 1)
+        self.low, self.high = float("-inf"), float("inf")
+        self.below, self.inside, self.closed = 0, count, False
+
+    def holds(self) -> str:
+        """SQL for whether a value lies in the range."""
+        return f"{self.value} BETWEEN double('{self.low}') AND double('{self.high}')"
+
+
+def _narrow(df: DataFrame, brackets: list[_Bracket]) -> None:
+    """Shrink each range to about a thousandth of its values: a sketch proposes its new ends, and a second scan counts below and inside."""
+    margin = 5 / SKETCH_ACCURACY
+    ends = []
+    for b in brackets:
+        first, last = (b.position // 1 - b.below) / b.inside, (-(-b.position // 1) - b.below + 1) / b.inside
+        ends.append(f"percentile_approx(CASE WHEN {b.holds()} THEN {b.value} END, array({max(0.0, first - margin)}D, {min(1.0, last + margin)}D), {SKETCH_ACCURACY})")
+    before = [(b.low, b.high, b.below, b.inside) for b in brackets]
+    for b, (low, high) in zip(brackets, df.selectExpr(*ends).first()):
+        b.low, b.high = low, high
+    counts = df.selectExpr(*[f"struct(count_if({b.value} < double('{b.low}')), count_if({b.holds()}))" for b in brackets]).first()
+    for b, old, (below, inside) in zip(brackets, before, counts):
+        b.below, b.inside = below, inside
+        if not (below <= b.position // 1 and -(-b.position // 1) < below + inside):
+            b.low, b.high, b.below, b.inside = old
+        # A range that no longer shrinks holds few different values.
+        b.closed = b.low == b.high or b.inside == old[3]
+
+
+def exact_quantiles(df: DataFrame, counts: dict[str, int], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Linearly interpolated quantiles ``q0``, ``q1`` and so on of float columns, by selection.
+
+    ``counts`` has the number of present values per column. Quantile p is the value at place ``p * (n - 1)`` of the ascending values. Ranges
+    around the wanted places are narrowed by whole scans until they hold at most ``VALUES_SELECTED`` values; only those values are shuffled
+    and ordered, so the shuffle does not grow with the table.
     """
-    counts = materialize(long.groupBy(group, value).agg(F.count(F.lit(1)).alias("k")))
-    cum = running_totals(counts, value, {"k": "upto"}, by=[group])
-    cum = cum.withColumn("start", F.col("upto") - F.col("k"))
-    sizes = counts.groupBy(group).agg(F.sum("k").alias("n"))
-    targets = sizes.select(
-        group,
-        F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("t"),
-        "n",
-    ).select(group, "t.qi", (F.col("t.p") * (F.col("n") - 1)).alias("pos"))
-    targets = targets.select(
-        group, "qi", "pos",
-        F.explode(F.array(F.floor("pos").cast("bigint"), F.ceil("pos").cast("bigint"))).alias("idx"),
-    ).distinct()
-    targets = targets.withColumnRenamed(group, "_tg")
-    picked = cum.join(
-        F.broadcast(targets),
-        (F.col(group) == F.col("_tg")) & (F.col("start") <= F.col("idx")) & (F.col("idx") < F.col("upto")),
-        "inner",
-    ).select(F.col("_tg").alias(group), "qi", "pos", "idx", F.col(value).alias("v"))
-    per_q = picked.groupBy(group, "qi", "pos").agg(
-        F.min_by("v", "idx").alias("lo"), F.max_by("v", "idx").alias("hi")
-    )
-    frac = F.col("pos") - F.floor("pos")
-    per_q = per_q.select(group, "qi", (F.col("lo") + (F.col("hi") - F.col("lo")) * frac).alias("q"))
-    return per_q.groupBy(group).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))]
-    )
+    values = {f.name: f"CAST({present_sql(f)} AS DOUBLE)" for f in float_fields(df, list(counts))}
+    wanted = [(name, i, _Bracket(value, counts[name], p)) for name, value in values.items() if counts[name] for i, p in enumerate(probs)]
+    while wide := [b for _, _, b in wanted if b.inside > VALUES_SELECTED and not b.closed]:
+        _narrow(df, wide)
+
+    # Quantiles of a column that share a range share its values.
+    ranges = list({(name, b.low, b.high): b for name, _, b in wanted}.items())
+    code = {key: i for i, (key, _) in enumerate(ranges)}
+    schema = "range int, column string, q int, low long, high long, part double"
+    places = df.sparkSession.createDataFrame([
+        (code[name, b.low, b.high], name, i, int(b.position // 1) - b.below, int(-(-b.position // 1)) - b.below, b.position % 1) for name, i, b in wanted], schema)
+    pairs = ", ".join(f"CASE WHEN {b.holds()} THEN named_struct('range', {i}, 'value', {b.value}) END" for i, (_, b) in enumerate(ranges))
+    held = df.selectExpr(f"explode(array({pairs or 'CAST(NULL AS struct<range: int, value: double>)'})) AS v").where("v IS NOT NULL").groupBy("v.range", "v.value").count()
+    upto = F.sum("count").over(Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = held.withColumn("upto", upto).withColumn("start", F.col("upto") - F.col("count"))
+    at = lambda place: F.max(F.when((F.col("start") <= F.col(place)) & (F.col(place) < F.col("upto")), F.col("value")))
+    found = held.join(F.broadcast(places), "range").groupBy("column", "q", "part").agg(at("low").alias("lo"), at("high").alias("hi"))
+    exact = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("part"))
+    return found.groupBy("column").agg(*[F.max(F.when(F.col("q") == i, exact)).alias(f"q{i}") for i in range(len(probs))])
 
 
 def describe(df: DataFrame, columns=None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per float column.
 
     Missing values (null, NaN) are ignored. With ``exact`` the quartiles are
-    interpolated exactly (a distributed rank over distinct values); otherwise
+    interpolated exactly (by selection, see ``exact_quantiles``); otherwise
     ``percentile_approx`` with the given accuracy (rank error about
     ``count / accuracy``) keeps the whole summary in one scan.
     """
     names = [f.name for f in float_fields(df, columns)]
     if exact:
-        moments = _moments(df, names)
-        index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column string")
-        qs = exact_quantiles(_values_long(df, names)).select(
-            F.col("column").alias("i"), F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
-        ).join(F.broadcast(index), "i").drop("i")
-        out = moments.join(F.broadcast(qs), "column", "left")
+        rows = _moments(df, names).collect()
+        moments = df.sparkSession.createDataFrame(rows, "column string, count bigint, mean double, std double, min double, max double")
+        quartiles = exact_quantiles(df, {r["column"]: r["count"] for r in rows}).withColumnsRenamed({"q0": "q25", "q1": "q50", "q2": "q75"})
+        out = moments.join(F.broadcast(quartiles), "column", "left")
     else:
         out = _moments(df, names, approx_accuracy=accuracy).select(
             "*", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
@@ -176,11 +189,16 @@ def describe(df: DataFrame, columns=None, exact: bool = True, accuracy: int = 10
     return out.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def finite_sql(field) -> str:
+    """SQL for the value of a float column, null when it is missing or infinite."""
+    return f"CASE WHEN abs({present_sql(field)}) < double('infinity') THEN {present_sql(field)} END"
+
+
 def _min_max(df: DataFrame, names) -> dict:
     fields = float_fields(df, names)
     aggs = []
     for i, f in enumerate(fields):
-        aggs += [f"min({present_sql(f)}) AS lo{i}", f"max({present_sql(f)}) AS hi{i}"]
+        aggs += [f"min({finite_sql(f)}) AS lo{i}", f"max({finite_sql(f)}) AS hi{i}"]
     row = df.selectExpr(*aggs).collect()[0]
     return {f.name: (row[f"lo{i}"], row[f"hi{i}"]) for i, f in enumerate(fields)}
 
@@ -191,15 +209,8 @@ def _bin_sql(v: str, lo, hi, bins: int) -> str:
     return f"CAST(least({bins}, 1 + floor({float(bins)!r} * ({v} - {float(lo)!r}) / ({float(hi) - float(lo)!r}))) AS INT)"
 
 
-def _bin_expr(v, lo, hi, bins: int):
-    if lo == hi:
-        return F.lit(1)
-    b = F.lit(1) + F.floor(F.lit(float(bins)) * (v - F.lit(float(lo))) / F.lit(float(hi) - float(lo)))
-    return F.least(F.lit(bins), b).cast("int")
-
-
 def histograms(df: DataFrame, columns=None, bins: int = 10) -> DataFrame:
-    """Binned counts per float column between its own minimum and maximum.
+    """Binned counts per float column between its own finite minimum and maximum; infinite values have no bin.
 
     Bin of x is ``min(bins, 1 + floor(bins * (x - m) / (M - m)))``; every bin
     1..bins gets a row, empty ones with count 0. One small collect fetches
@@ -213,7 +224,7 @@ def histograms(df: DataFrame, columns=None, bins: int = 10) -> DataFrame:
         return df.sparkSession.createDataFrame([], schema)
     fields = {f.name: f for f in float_fields(df, list(ranges))}
     binned = df.selectExpr(*[
-        f"CASE WHEN ({present_sql(fields[n])}) IS NOT NULL THEN {_bin_sql(present_sql(fields[n]), lo, hi, bins)} END AS b{j}"
+        f"CASE WHEN ({finite_sql(fields[n])}) IS NOT NULL THEN {_bin_sql(finite_sql(fields[n]), lo, hi, bins)} END AS b{j}"
         for j, (n, (lo, hi)) in enumerate(ranges.items())])
     cells = []
     for j, (n, (lo, hi)) in enumerate(ranges.items()):
@@ -231,7 +242,7 @@ def pair_density(df: DataFrame, columns, bins: int = 10) -> DataFrame:
     """Two-dimensional binned counts for every ordered pair of the given columns.
 
     Each column is binned as in ``histograms`` over its own range; a row counts
-    for a pair only when both values are present. Each row emits one integer
+    for a pair only when both values are present and finite. Each row emits one integer
     cell code per pair, so the grouped count hashes small integers. Only
     non-empty cells appear.
     """
@@ -244,7 +255,7 @@ def pair_density(df: DataFrame, columns, bins: int = 10) -> DataFrame:
             (xl, xh), (yl, yh) = ranges[x], ranges[y]
             if xl is None or yl is None:
                 continue
-            xv, yv = present_sql(fields[x]), present_sql(fields[y])
+            xv, yv = finite_sql(fields[x]), finite_sql(fields[y])
             base = len(pairs) * bins * bins
             code = f"{base} + ({_bin_sql(xv, xl, xh, bins)} - 1) * {bins} + ({_bin_sql(yv, yl, yh, bins)} - 1)"
             codes.append(f"CASE WHEN ({xv}) IS NOT NULL AND ({yv}) IS NOT NULL THEN {code} END")

@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrichor.functions.flags import yes_no_flag
 from petrichor.operators import clean, features, forest, metrics, profile, sampling
 from petrichor.operators.upsert import latest_per_key
 from petrichor.session import fresh_work_path, materialize, stored
@@ -159,6 +160,45 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(*r, r is best) for r in rows], "trees int, max_depth int, mean_accuracy double, chosen boolean")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """How a forest trained on the past forecasts the latest ``days`` at each place, beside 'tomorrow as today'."""
+    current = current_observations(read_table(spark, data_dir, "weather_obs"))
+    table = split_complete(encode_features(current))
+    about = current.select(KEY, "Date", "Location", yes_no_flag(F.col("RainToday")).alias("_today"))
+    rows = stored(table.join(about, KEY), "dated-features")
+    recent = F.col("Date") > F.date_sub(F.lit(rows.agg(F.max("Date")).first()[0]), days)
+    model = forest.fit_forest(rows.where(~recent), feature_columns(table), TARGET)
+    scored = forest.class1_probability(model, rows.where(recent))
+    label = F.col(TARGET)
+    return stored(scored.groupBy("Location").agg(
+        F.count("*").alias("rows"), F.avg(label.cast("double")).alias("rain_share"),
+        F.avg((forest.predicted() == label).cast("double")).alias("accuracy"),
+        F.avg(F.coalesce(F.col("_today") == label, F.lit(False)).cast("double")).alias("persistence_accuracy"),
+        F.avg((F.col("probability") - label) ** 2).alias("brier")), "forecast-backtest")
+
+
+def reading_importance(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How much of the forecast's ROC AUC is lost when one reading is shuffled among the holdout rows.
+
+    Every row gets a random partner whose values stand in for its own, one reading at a time, and all variants are scored in one pass.
+    """
+    table = weather_feature_build(spark, data_dir)
+    names = feature_columns(table)
+    reading_of = {c: next((w for w in WIND_COLUMNS if c.startswith(f"{w}_")), c) for c in names}
+    readings = sorted(set(reading_of.values()))
+
+    test = table.where("split = 'test'")
+    shuffled = sampling.shuffle_epoch(test.select(KEY, *[F.col(f"`{c}`").alias(f"_p{i}") for i, c in enumerate(names)]), KEY, 0, f"{seed}:partner").drop(KEY)
+    paired = sampling.shuffle_epoch(test, KEY, 1, f"{seed}:partner").join(shuffled, "position")
+    variants = stored(paired, "paired-features").withColumn("reading", F.explode(F.array(*map(F.lit, ["", *readings]))))
+    values = [F.when(F.col("reading") == reading_of[c], F.col(f"_p{i}")).otherwise(F.col(f"`{c}`")).alias(c) for i, c in enumerate(names)]
+    scored = forest.class1_probability(_fit(table), variants.select("reading", TARGET, *values))
+    auc = {r["reading"]: r["roc_auc"] for r in metrics.roc_auc(scored, TARGET, "probability", ["reading"]).collect()}
+    drops = [(r, None if auc.get(r) is None else auc[""] - auc[r]) for r in readings]
+    ordered = sorted(drops, key=lambda d: (d[1] is None, -(d[1] or 0.0), d[0]))
+    return spark.createDataFrame([(*d, i + 1) for i, d in enumerate(ordered)], "reading string, auc_drop double, rank int")
+
+
 def rain_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training split; report holdout quality beside the no-skill baseline.
 

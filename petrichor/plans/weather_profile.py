@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from petrichor.functions.flags import text_or_missing, yes_no_flag
 from petrichor.operators import clean, features, profile
 from petrichor.plans.sqltext import flag_sql, missing_sql, present_sql
+from petrichor.session import work_path
+from petrichor.sources.store import write_version
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import (
     COMPASS_POINTS, IDENTIFIER_COLUMNS, KEY, MEASUREMENT_COLUMNS, NUMERIC_COLUMNS,
@@ -278,3 +280,25 @@ MISSING_BY_PLACE_SQL = " UNION ALL ".join(
 FROM weather_obs GROUP BY Location"""
     for c in MEASUREMENT_COLUMNS
 )
+
+
+def label_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rain-tomorrow flag and the location of every record as class indicators; the classes found are saved per column."""
+    parts = []
+    for name in (TARGET, "Location"):
+        text = F.lower(F.trim(F.col(name)))
+        rows = distinct_observations(spark, data_dir, [KEY, name]).select(KEY, F.when(~text.isin("", "na"), text).alias("label"))
+        classes = write_version(features.value_index(rows, "label"), work_path(spark, "tables", "label_classes", name))
+        parts.append(features.label_indicators(rows, "label", classes).select(KEY, F.lit(name).alias("column"), "indicators"))
+    return parts[0].unionByName(parts[1])
+
+
+LABEL_INDICATORS_SQL = """
+WITH t AS (SELECT DISTINCT obs_id, 'RainTomorrow' AS col, lower(trim(RainTomorrow)) AS label FROM weather_obs
+           UNION ALL SELECT DISTINCT obs_id, 'Location', lower(trim(Location)) FROM weather_obs),
+ v AS (SELECT obs_id, col, CASE WHEN label NOT IN ('', 'na') THEN label END AS label FROM t),
+ c AS (SELECT col, list(DISTINCT label ORDER BY label) AS classes FROM v WHERE label IS NOT NULL GROUP BY col)
+SELECT obs_id, col AS "column", CASE WHEN label IS NULL THEN NULL WHEN len(classes) > 2 THEN list_transform(classes, lambda x: CAST(x = label AS INTEGER))
+       ELSE [CAST(list_position(classes, label) - 1 AS INTEGER)] END AS indicators
+FROM v LEFT JOIN c USING (col)
+"""

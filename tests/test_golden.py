@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from petrichor.functions import text as T
 from petrichor.operators import clean, features, metrics, profile
 from petrichor.operators import text as text_ops
+from petrichor.session import stored
 from petrichor.sources import landed
 
 NAN = float("nan")
@@ -62,6 +64,34 @@ def test_one_hot_nulls_are_all_zero(spark):
     assert features.one_hot(df, ["b"]).columns == ["k", "b_E", "b_N"]
 
 
+def test_a_column_with_very_many_values(spark):
+    df = spark.range(30_000).selectExpr("id", "if(id % 10 = 0, NULL, concat('v', lpad(id % 25000, 6, '0'))) AS c")
+    index = stored(features.value_index(df, "c"), "tests")
+    assert index.count() == 22_500
+    found = features.indicator_vectors(df, "c", index)
+    ones = found.select("id", "c", vector_to_array("indicators").alias("v")).where("id IN (0, 1, 24999, 25001)")
+    assert {r.id: (len(r.v), r.v.index(1.0) if any(r.v) else None, sum(r.v)) for r in ones.collect()} == {
+        0: (22_500, None, 0.0), 1: (22_500, 0, 1.0), 24_999: (22_500, 22_499, 1.0), 25_001: (22_500, 0, 1.0)}
+    with pytest.raises(ValueError):
+        features.one_hot(df, ["c"])
+
+
+@pytest.mark.parametrize("labels, want", [
+    (["b", "a", None, "b"], [[1], [0], None, [1]]), (["x", None], [[0], None]), ([None, None], [None, None]),
+    (["c", "a", "b", None], [[0, 0, 1], [1, 0, 0], [0, 1, 0], None])])
+def test_label_indicators_follow_the_classes_found(spark, labels, want):
+    df = spark.createDataFrame(list(enumerate(labels)), "k int, c string")
+    index = stored(features.value_index(df, "c"), "tests")
+    assert [r.indicators for r in features.label_indicators(df, "c", index).orderBy("k").collect()] == want
+
+
+def test_first_rows_of_often_sent_records(spark):
+    sent = spark.range(40_000).selectExpr("CASE WHEN id % 2 = 0 THEN 3 WHEN id % 1001 = 0 THEN NULL ELSE id + 10 END AS k", "'g' || id % 2 AS g")
+    assert [r.k for r in clean.first_rows(sent, "k", 4).orderBy("k").collect()] == [3, 11, 13, 15]
+    assert {(r.g, r.k) for r in clean.first_rows(sent, "k", 2, by=["g"]).collect()} == {("g0", 3), ("g1", 11), ("g1", 13)}
+    assert clean.first_rows(sent.limit(0), "k").count() == 0
+
+
 def test_stringify_and_binarize(spark):
     df = spark.createDataFrame([("Yes",), (None,), ("No",), (" Yes",), ("NA",), ("yes",)], "f string")
     assert [r[0] for r in features.stringify(df, ["f"]).collect()] == ["Yes", "nan", "No", " Yes", "NA", "yes"]

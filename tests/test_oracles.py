@@ -24,6 +24,7 @@ CASES = [
     (weather_profile.drop_incomplete_rows, weather_profile.COMPLETE_ROWS_SQL),
     (weather_profile.assemble_features, weather_profile.FEATURE_ARRAYS_SQL),
     (weather_profile.one_hot_wind_directions, weather_profile.WIND_INDICATORS_SQL),
+    (weather_profile.label_indicators, weather_profile.LABEL_INDICATORS_SQL),
     (weather_profile.stringify_labels, weather_profile.FLAGS_AS_TEXT_SQL),
     (weather_profile.binarize_labels, weather_profile.FLAGS_AS_BITS_SQL),
     (weather_profile.standardize_features, weather_profile.STANDARDIZED_SQL),

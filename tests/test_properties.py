@@ -69,16 +69,26 @@ def test_running_totals_across_buckets(spark, descending):
     assert sorted(map(tuple, got.select("id", "cum").collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_exact_quantiles_match_numpy(spark, monkeypatch):
-    import petrichor.operators.ordering as ordering
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 13)
+@pytest.mark.parametrize("selected", [100_000, 40])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, selected):
+    monkeypatch.setattr(profile, "VALUES_SELECTED", selected)
+    monkeypatch.setattr(profile, "SKETCH_ACCURACY", 400)
     rnd = random.Random(5)
-    vals = [float(rnd.randint(0, 60)) for _ in range(301)]
-    df = spark.createDataFrame([(v, v * 2 if i % 3 else None) for i, v in enumerate(vals)], "a double, b double")
-    rows = {r["column"]: r for r in profile.describe(df, ["a", "b"], exact=True).collect()}
-    for name, data in (("a", vals), ("b", [v * 2 for i, v in enumerate(vals) if i % 3])):
-        q = np.quantile(np.array(data), [0.25, 0.5, 0.75])
-        assert (rows[name]["q25"], rows[name]["q50"], rows[name]["q75"]) == pytest.approx(tuple(q))
+    columns = {"a": [rnd.gauss(0, 9) for _ in range(6001)], "b": [float(rnd.randint(0, 6)) if i % 3 else None for i in range(6001)],
+               "c": [1e9 * rnd.random() ** 9 if i % 10 else 7.0 for i in range(6001)], "d": [None] * 6000 + [2.5]}
+    df = spark.createDataFrame(list(zip(*columns.values())), "a double, b double, c double, d double")
+    rows = {r["column"]: r for r in profile.describe(df, list(columns), exact=True).collect()}
+    for name, values in columns.items():
+        want = np.quantile([v for v in values if v is not None], [0.25, 0.5, 0.75])
+        assert [rows[name][q] for q in ("q25", "q50", "q75")] == pytest.approx(list(want), rel=1e-12)
+
+
+def test_infinite_readings(spark):
+    df = spark.createDataFrame([(float(i), float(i % 3)) for i in range(10)] + [(float("inf"), 1.0), (float("-inf"), 1.0), (float("nan"), 1.0)], "a double, b double")
+    assert [r["count"] for r in profile.histograms(df, ["a"], bins=9).orderBy("bin").collect()] == [1] * 8 + [2]
+    assert profile.pair_density(df, ["a", "b"]).agg(F.sum("count")).first()[0] == 10
+    described = profile.describe(df, ["a"]).first()
+    assert (described["min"], described["q50"], described["max"]) == (float("-inf"), 4.5, float("inf"))
 
 
 def test_holdout_is_exact_and_stable(spark):
