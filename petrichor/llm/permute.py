@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SLICE = 50_000
 #: Slices of a group at least, so that one large group spreads over many tasks.
 LEAST_SLICES = 256
+#: Levels of the halving tree after which its nodes are dealt out to all tasks anew.
+SPREAD_LEVELS = 5
 
 
 def with_running_totals(rows: DataFrame, group: str, order: str, totals: dict[str, Column], ties: list[str]) -> DataFrame:
@@ -45,11 +47,11 @@ def hypergeometric(population: str, marked: str, draws: str, seed: str) -> str:
     """SQL for how many of ``draws`` items, taken without replacement, are marked; ``seed`` decides.
 
     Every possible value gets its log probability plus Gumbel noise, and the largest wins, which
-    picks each value with its probability. Values over 12 standard deviations from the mean are
+    picks each value with its probability. Values over 9 standard deviations from the mean are
     left out: their share is far below what a double can tell.
     """
     mean = f"({draws} * double({marked}) / greatest({population}, 1))"
-    reach = f"(12 * sqrt({mean} * (1 - {marked} / greatest({population}, 1))) + 12)"
+    reach = f"(9 * sqrt({mean} * (1 - {marked} / greatest({population}, 1)) * (1 - {draws} / greatest({population}, 1))) + 12)"
     low = f"greatest(0L, {draws} - {population} + {marked}, bigint({mean} - {reach}))"
     high = f"least({draws}, {marked}, bigint({mean} + {reach}))"
     noise = f"-ln(-ln((shiftrightunsigned(xxhash64({seed}, x), 11) + 0.5D) / {2.0**53}D))"
@@ -79,6 +81,9 @@ def split_counts(pools: DataFrame, parts: int, seed: int) -> DataFrame:
     """
     nodes = pools.selectExpr("0 AS part", "sizes", "pool", "int(ceil(size(sizes) / 2)) AS half")
     for level in range(max(0, parts - 1).bit_length()):
+        if level and level % SPREAD_LEVELS == 0:
+            # By now there are many nodes, and each one's draws are independent of the others'.
+            nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "part")
         draws = "aggregate(slice(sizes, 1, half), 0L, (a, n) -> a + n)"
         drawn = draw_without_replacement("pool", draws, f"{seed}, {level}, part")
         nodes = nodes.selectExpr("*", f"{drawn} AS drawn").selectExpr("""inline(array(

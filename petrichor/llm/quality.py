@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrichor.llm.rows import sampled
 from petrichor.session import stored
 from petrichor.sources.tables import read_table
 
@@ -174,7 +175,7 @@ def threshold_from(steps: pd.DataFrame, good_loss: float) -> float:
 def sample_texts(rows: DataFrame) -> pd.DataFrame:
     """The statistics of at most ``TREES * ROWS_PER_TREE`` different texts, picked by a hash; copies count once."""
     texts = rows.select("text_key", *STATISTICS).distinct()
-    return texts.orderBy(F.abs(F.hash("text_key")), "text_key").limit(TREES * ROWS_PER_TREE).toPandas()
+    return sampled(texts, "text_key", TREES * ROWS_PER_TREE).toPandas()
 
 
 def fit_quality(rows: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> tuple[DataFrame, np.ndarray | None, float]:

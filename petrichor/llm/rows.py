@@ -28,6 +28,17 @@ def keep_where(docs: DataFrame, decisions: DataFrame, condition: str | Column) -
     return docs.join(listed, same, "left_semi" if by_kept else "left_anti")
 
 
+def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` of the rows, those with the smallest hashes of ``key``.
+
+    A bound on the hash, taken from the number of rows, holds back all but a few more than that, so what reaches the
+    driver does not grow with the number of partitions.
+    """
+    order, whole = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(2**40)), 2**40
+    bound = int(whole * min(1.0, (1.1 * most + 100) / max(1, rows.count())))
+    return rows.where(order < bound).orderBy(order, key).limit(most)
+
+
 #: Longs in the bitmap of a key filter: 2 MB, a few false hits in a thousand for some ten thousand keys.
 FILTER_WORDS = 2**18
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrichor.llm.components import components
-from petrichor.llm.rows import keep_where, text_key
+from petrichor.llm.rows import keep_where, sampled, text_key
 from petrichor.session import stored
 from petrichor.sources.tables import read_table
 
@@ -147,7 +147,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MOST_BI
 
     count = distinct.count()
     leaves = max(LEAST_LEAVES, count // LEAF_ROWS)
-    sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(min(SAMPLE, 2 * LEAF_SAMPLE * leaves)).toPandas()
+    sample = sampled(distinct.select("fingerprint"), "fingerprint", min(SAMPLE, 2 * LEAF_SAMPLE * leaves)).toPandas()
     tree = fit_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), leaves, bits)
 
     def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
