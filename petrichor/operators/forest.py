@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -68,18 +69,40 @@ def predicted(prob: str = "probability"):
     return (F.col(prob) > 0.5).cast("int")
 
 
-def cross_validate(df: DataFrame, feature_cols, label: str, fold_col: str = "fold", folds: int = 3,
-                   trees: int = TREES, depth: int = DEPTH, seed: int = 0, parallelism: int = 3) -> list[tuple]:
-    """(fold, rows, accuracy) for each fold, refitting the whole pipeline on the other folds.
+def first_trees(model: PipelineModel, trees: int) -> PipelineModel:
+    """The pipeline with only the first trees of its forest, which vote as a smaller forest would. It is for scoring; to save a smaller forest, fit one."""
+    fitted = model.stages[-1]
+    context = SparkContext._active_spark_context
+    package, grown = context._jvm.org.apache.spark.ml.classification, fitted._java_obj.trees()
+    kept = context._gateway.new_array(package.DecisionTreeClassificationModel, trees)
+    for i in range(trees):
+        kept[i] = grown[i]
+    smaller = RandomForestClassificationModel(package.RandomForestClassificationModel(fitted.uid, kept, fitted.numFeatures, fitted.numClasses))
+    return PipelineModel([*model.stages[:-1], fitted._copyValues(smaller)])
+
+
+def cross_validate_sizes(df: DataFrame, feature_cols, label: str, sizes, fold_col: str = "fold", folds: int = 3,
+                         depth: int = DEPTH, seed: int = 0, parallelism: int = 3) -> dict[int, list[tuple]]:
+    """(fold, rows, accuracy) for each fold and number of trees, from one fit per fold.
 
-    Fold fits are independent Spark jobs and run concurrently.
+    The whole pipeline is fitted on the other folds with the most trees; smaller forests are its first trees. Fold fits
+    are independent Spark jobs and run concurrently.
     """
     def one(k: int):
-        model = fit_forest(df.where(F.col(fold_col) != k), feature_cols, label, trees, depth, seed)
-        held = class1_probability(model, df.where(F.col(fold_col) == k))
-        row = held.agg(F.count(F.lit(1)).alias("rows"),
-                       F.avg((predicted() == F.col(label)).cast("double")).alias("accuracy")).collect()[0]
-        return (k, int(row["rows"]), float(row["accuracy"]))
+        model = fit_forest(df.where(F.col(fold_col) != k), feature_cols, label, max(sizes), depth, seed)
+        results = []
+        for trees in sizes:
+            held = class1_probability(model if trees == max(sizes) else first_trees(model, trees), df.where(F.col(fold_col) == k))
+            row = held.agg(F.count(F.lit(1)).alias("rows"),
+                           F.avg((predicted() == F.col(label)).cast("double")).alias("accuracy")).collect()[0]
+            results.append((k, int(row["rows"]), float(row["accuracy"])))
+        return results
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return sorted(pool.map(one, range(folds)))
+        return dict(zip(sizes, map(list, zip(*pool.map(one, range(folds))))))
+
+
+def cross_validate(df: DataFrame, feature_cols, label: str, fold_col: str = "fold", folds: int = 3,
+                   trees: int = TREES, depth: int = DEPTH, seed: int = 0, parallelism: int = 3) -> list[tuple]:
+    """(fold, rows, accuracy) for each fold, refitting the whole pipeline on the other folds."""
+    return cross_validate_sizes(df, feature_cols, label, [trees], fold_col, folds, depth, seed, parallelism)[trees]

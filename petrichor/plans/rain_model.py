@@ -23,7 +23,7 @@ from petrichor.sources.weather import IDENTIFIER_COLUMNS, KEY, RAIN_FLAG_COLUMNS
 NON_FEATURES = [KEY, "split", TARGET]
 METADATA_COLUMNS = ["station_id", "ingested_at"]
 #: Trees and depth of the forests that tuning compares.
-CANDIDATES = [(50, 5), (50, 10), (200, 5), (200, 10)]
+TUNED_TREES, TUNED_DEPTHS = (50, 200), (5, 10)
 
 
 def current_observations(observations: DataFrame) -> DataFrame:
@@ -152,9 +152,9 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = weather_feature_build(spark, data_dir).where(F.col("split") == "train")
     folded = stored(sampling.stratified_folds(table, KEY, TARGET, 3), "folds")
     rows = []
-    for trees, depth in CANDIDATES:
-        folds = forest.cross_validate(folded, feature_columns(table), TARGET, "fold", 3, trees, depth)
-        rows.append((trees, depth, sum(accuracy for _, _, accuracy in folds) / len(folds)))
+    for depth in TUNED_DEPTHS:
+        for trees, folds in forest.cross_validate_sizes(folded, feature_columns(table), TARGET, TUNED_TREES, depth=depth).items():
+            rows.append((trees, depth, sum(accuracy for _, _, accuracy in folds) / len(folds)))
     best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
     save_model(_fit(table, *best[:2]), fresh_work_path(spark, "models", "tuned_rain_forest"))
     return spark.createDataFrame([(*r, r is best) for r in rows], "trees int, max_depth int, mean_accuracy double, chosen boolean")

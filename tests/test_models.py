@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from petrichor.operators import forest, heads, metrics
@@ -83,7 +84,8 @@ def test_rain_features_and_forecast(spark, sf001, monkeypatch):
 
 
 def test_tuning_chooses_the_most_accurate_forest(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(rain_model, "CANDIDATES", [(2, 2), (5, 3)])
+    monkeypatch.setattr(rain_model, "TUNED_TREES", (2, 5))
+    monkeypatch.setattr(rain_model, "TUNED_DEPTHS", (2,))
     rows = rain_model.tune_forest(spark, sf0001).collect()
     assert [r.chosen for r in rows].count(True) == 1 and max(rows, key=lambda r: r.mean_accuracy).mean_accuracy == next(r for r in rows if r.chosen).mean_accuracy
 
@@ -151,3 +153,16 @@ def test_fitted_encoders_round_trip(spark, tmp_path):
     out = PipelineModel.load(path).transform(df).orderBy("k")
     assert out.columns == ["k", "b_E", "b_N"]
     assert [tuple(r) for r in out.collect()] == [(1, 0, 1), (2, 0, 0), (3, 1, 0), (4, 0, 1)]
+
+
+def test_first_trees_vote_like_a_smaller_forest(spark):
+    rows = spark.range(600).selectExpr("double(id % 7) AS a", "double(id % 11) AS b", "int(id % 7 + id % 11 > 8) AS y", "int(id % 3) AS fold")
+    model = forest.fit_forest(rows, ["a", "b"], "y", trees=12, depth=3)
+    few = forest.first_trees(model, 5)
+    assert len(few.stages[-1].trees) == 5 and len(model.stages[-1].trees) == 12
+    vector, trees = Vectors.dense([0.5, -1.0]), few.stages[-1].trees
+    votes = [tree.predictProbability(vector)[1] for tree in trees]
+    assert few.stages[-1].predictProbability(vector)[1] == pytest.approx(sum(votes) / 5)
+    assert forest.class1_probability(few, rows).where("probability BETWEEN 0 AND 1").count() == 600
+    found = forest.cross_validate_sizes(rows, ["a", "b"], "y", (3, 12), depth=3)
+    assert found.keys() == {3, 12} and all([(k, n) for k, n, _ in folds] == [(0, 200), (1, 200), (2, 200)] for folds in found.values())
