@@ -50,6 +50,14 @@ def drop_incomplete_rows(df: DataFrame, columns=None) -> DataFrame:
     return df.where(cond)
 
 
+def _smallest(keys: DataFrame, key: str, n: int, by: list[str]) -> DataFrame:
+    """The rows with the ``n`` smallest keys, per group if there are groups."""
+    if not by:
+        return keys.orderBy(quoted(key)).limit(n)
+    nth = F.row_number().over(Window.partitionBy(*map(quoted, by)).orderBy(quoted(key)))
+    return keys.withColumn("_nth", nth).where(F.col("_nth") <= n).drop("_nth")
+
+
 def first_rows(df: DataFrame, key: str, n: int = 5, by=()) -> DataFrame:
     """The rows holding the ``n`` smallest distinct key values (per ``by`` group), copies once.
 
@@ -57,15 +65,18 @@ def first_rows(df: DataFrame, key: str, n: int = 5, by=()) -> DataFrame:
     these bounds the wanted keys from above, so a second scan passes on few rows, however often a record was sent. Rows
     without a key or group are left out.
     """
-    groups = [quoted(c) for c in by] or [F.lit(0)]
-    named = [g.alias(f"_g{i}") for i, g in enumerate(groups)]
-    names = [f"_g{i}" for i in range(len(groups))]
-    cells = df.where(quoted(key).isNotNull()).groupBy(*named, F.pmod(F.hash(quoted(key)), F.lit(KEY_CELLS)).alias("_cell")).agg(F.min(quoted(key)).alias("_key"))
-    smallest = cells.withColumn("_nth", F.row_number().over(Window.partitionBy(*names).orderBy("_key"))).where(F.col("_nth") <= n)
-    bounds = stored(smallest.groupBy(*names).agg(F.max("_key").alias("_bound")), "key-bounds")
-    near = df.select(*[quoted(c) for c in df.columns], *named).join(bounds, names).where(quoted(key) <= F.col("_bound")).drop("_bound").distinct()
-    nth = F.dense_rank().over(Window.partitionBy(*names).orderBy(quoted(key)))
-    return near.withColumn("_nth", nth).where(F.col("_nth") <= n).select(*[quoted(c) for c in df.columns])
+    groups = list(by)
+    rows = df.select(*[quoted(c) for c in df.columns]).dropna(subset=[*groups, key])
+    cells = rows.groupBy(*map(quoted, groups), F.pmod(F.hash(quoted(key)), F.lit(KEY_CELLS)).alias("_cell")).agg(F.min(quoted(key)).alias("_key"))
+    lowest = _smallest(cells.drop("_cell"), "_key", n, groups)
+    if groups:
+        bounds = stored(lowest.groupBy(*map(quoted, groups)).agg(F.max("_key").alias("_bound")), "key-bounds")
+        near = rows.join(bounds, groups).where(quoted(key) <= F.col("_bound"))
+    else:
+        near = rows.where(quoted(key) <= F.lit(lowest.agg(F.max("_key")).first()[0]))
+    near = stored(near.select(*[quoted(c) for c in df.columns]).distinct(), "near-rows")
+    wanted = _smallest(near.select(*map(quoted, [*groups, key])).distinct(), key, n, groups)
+    return near.join(wanted, [*groups, key], "left_semi").select(*[quoted(c) for c in df.columns])
 
 
 def lookup_rows(df: DataFrame, key: str, ids) -> DataFrame:
