@@ -8,6 +8,8 @@ persistable ``Estimator``/``Model`` pair usable in an ML ``Pipeline``.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder
@@ -111,11 +113,31 @@ def assemble_array(df: DataFrame, columns, output: str = "features") -> DataFram
     return df.withColumn(output, F.array(*[quoted(c).cast("double") for c in columns]))
 
 
+def _moments(batches):
+    """Per column of a task's rows: how many values are neither null nor NaN, their mean, summed squared deviations from it, and range."""
+    n = mean = squares = 0.0
+    low, high = np.inf, -np.inf
+    for batch in batches:
+        if len(batch):
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            held = ~np.isnan(values)
+            more = held.sum(axis=0)
+            here = np.where(held, values, 0).sum(axis=0) / np.maximum(more, 1)
+            apart, both = here - mean, np.maximum(n + more, 1)
+            squares = squares + (np.where(held, values - here, 0)**2).sum(axis=0) + apart**2 * n * more / both
+            mean, n = mean + apart * more / both, n + more
+            low, high = np.minimum(low, np.where(held, values, np.inf).min(axis=0)), np.maximum(high, np.where(held, values, -np.inf).max(axis=0))
+    if np.any(n):
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_pydict({"at": pa.array(some, pa.int32()), "n": n[some].astype(float), "mean": mean[some], "squares": squares[some],
+                                          "low": low[some], "high": high[some]})
+
+
 class Standardizer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Centre by the mean and scale by the population standard deviation.
 
-    The fit is one aggregate of ``avg`` and ``stddev_pop`` over values that are
-    neither null nor NaN; a column with deviation 0 gets scale 1. The model
+    Every task sums up its values that are neither null nor NaN, all columns at
+    once, and the sums are combined; a column with deviation 0 gets scale 1. The model
     rewrites the same columns in place.
     """
 
@@ -126,16 +148,15 @@ class Standardizer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
 
     def _fit(self, dataset: DataFrame) -> "StandardizerModel":
         cols = self.getInputCols()
-        aggs = []
-        for i, c in enumerate(cols):
-            v = nan_to_null(quoted(c).cast("double"))
-            aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
-        row = dataset.agg(*aggs).collect()[0]
-        means = [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(len(cols))]
-        stds = []
-        for i in range(len(cols)):
-            s = row[f"s{i}"]
-            stds.append(1.0 if s is None or s == 0.0 else float(s))
+        values = dataset.select(*[quoted(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+        parts = values.mapInArrow(_moments, "at int, n double, mean double, squares double, low double, high double").toPandas()
+        means, stds = [0.0] * len(cols), [1.0] * len(cols)
+        for at, part in parts.groupby("at"):
+            n = part["n"].sum()
+            mean = (part["n"] * part["mean"]).sum() / n
+            deviation = np.sqrt((part["squares"] + part["n"] * (part["mean"] - mean) ** 2).sum() / n)
+            constant = part["low"].min() == part["high"].max()
+            means[at], stds[at] = (float(part["low"].min()), 1.0) if constant else (float(mean), float(deviation))
         model = StandardizerModel(inputCols=cols, means=means, stds=stds)
         return self._copyValues(model)
 

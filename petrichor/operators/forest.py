@@ -1,4 +1,4 @@
-"""Random-forest rain model: a standardizer, a vector assembler and an MLlib forest in one Pipeline.
+"""Random-forest rain model: a standardizer and a forest in one Pipeline.
 
 The fitted ``PipelineModel`` is the unit that is saved, loaded and scored, so
 the scaler's statistics always come from the rows the forest was fitted on.
@@ -8,37 +8,28 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrichor.operators.features import Standardizer, StandardizerModel
+from petrichor.operators.histogram_forest import HistogramForest
 
 TREES = 200
 DEPTH = 10
 
 
 def forest_pipeline(feature_cols, label: str, trees: int = TREES, depth: int = DEPTH, seed: int = 0) -> Pipeline:
-    """Standardize (population std) → assemble → Gini forest trying sqrt(features) per split."""
-    scaler = Standardizer(inputCols=list(feature_cols))
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="_features", handleInvalid="error")
-    forest = RandomForestClassifier(
-        labelCol=label, featuresCol="_features", numTrees=trees, maxDepth=depth, impurity="gini",
-        featureSubsetStrategy="sqrt", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
-        probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
-    return Pipeline(stages=[scaler, assembler, forest])
+    """Standardize (population std) → Gini forest trying sqrt(features) per split."""
+    columns = list(feature_cols)
+    return Pipeline(stages=[Standardizer(inputCols=columns), HistogramForest(inputCols=columns, labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)])
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small table at least one partition per core, so tree building uses every core.
+    """Give a small table at least one partition per core, so scoring uses every core.
 
-    Tree statistics are computed per partition, so a table that arrives in a
-    single partition (one file, one row group) would train on one core. Tables
-    that already have enough partitions are left alone.
+    A table that arrives in a single partition (one file, one row group) would be
+    scored on one core. Tables that already have enough partitions are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -48,7 +39,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def fit_forest(train: DataFrame, feature_cols, label: str, trees: int = TREES, depth: int = DEPTH,
                seed: int = 0) -> PipelineModel:
-    return forest_pipeline(feature_cols, label, trees, depth, seed).fit(spread(train.select(*feature_cols, label)))
+    return forest_pipeline(feature_cols, label, trees, depth, seed).fit(train.select(*feature_cols, label))
 
 
 def scaler_state(model: PipelineModel) -> list[tuple[str, float, float]]:
@@ -58,10 +49,8 @@ def scaler_state(model: PipelineModel) -> list[tuple[str, float, float]]:
 
 
 def class1_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:
-    """Add the forest's probability of class 1 (and drop the model's working columns)."""
-    scored = model.transform(spread(df))
-    return scored.withColumn(out, vector_to_array(F.col("_probability"))[1]).drop(
-        "_features", "_probability", "_raw", "_prediction")
+    """Add the forest's probability of class 1; the features are standardized."""
+    return PipelineModel([*model.stages[:-1], model.stages[-1].copy({model.stages[-1].probabilityCol: out})]).transform(spread(df))
 
 
 def predicted(prob: str = "probability"):
@@ -70,15 +59,8 @@ def predicted(prob: str = "probability"):
 
 
 def first_trees(model: PipelineModel, trees: int) -> PipelineModel:
-    """The pipeline with only the first trees of its forest, which vote as a smaller forest would. It is for scoring; to save a smaller forest, fit one."""
-    fitted = model.stages[-1]
-    context = SparkContext._active_spark_context
-    package, grown = context._jvm.org.apache.spark.ml.classification, fitted._java_obj.trees()
-    kept = context._gateway.new_array(package.DecisionTreeClassificationModel, trees)
-    for i in range(trees):
-        kept[i] = grown[i]
-    smaller = RandomForestClassificationModel(package.RandomForestClassificationModel(fitted.uid, kept, fitted.numFeatures, fitted.numClasses))
-    return PipelineModel([*model.stages[:-1], fitted._copyValues(smaller)])
+    """The pipeline with only the first trees of its forest, which vote as a smaller forest would."""
+    return PipelineModel([*model.stages[:-1], model.stages[-1].first(trees)])
 
 
 def cross_validate_sizes(df: DataFrame, feature_cols, label: str, sizes, fold_col: str = "fold", folds: int = 3,

@@ -6,12 +6,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from petrichor.operators import forest, heads, metrics
+from petrichor.operators import forest, heads, histogram_forest, metrics
 from petrichor.operators.features import Standardizer, StandardizerModel
 from petrichor.plans import rain_model
 from petrichor.sources.tables import read_table
@@ -166,3 +167,22 @@ def test_first_trees_vote_like_a_smaller_forest(spark):
     assert forest.class1_probability(few, rows).where("probability BETWEEN 0 AND 1").count() == 600
     found = forest.cross_validate_sizes(rows, ["a", "b"], "y", (3, 12), depth=3)
     assert found.keys() == {3, 12} and all([(k, n) for k, n, _ in folds] == [(0, 200), (1, 200), (2, 200)] for folds in found.values())
+
+
+def test_forest_tasks_stay_alike_as_rows_grow(spark):
+    few = spark.range(4000).selectExpr("double(id % 7) AS a", "double(id % 11) AS b", "5.0D AS same", "int(id % 7 + id % 11 > 8) AS y")
+    many = few.crossJoin(spark.range(8)).drop("id")
+    model = forest.fit_forest(many, ["a", "b", "same"], "y", trees=10, depth=6)
+    assert forest.class1_probability(model, few).where("int(probability > 0.5) = y").count() >= 3950
+    assert forest.scaler_state(model)[2] == ("same", 5.0, 1.0)
+    # What a task keeps and sends on is one count per tried bin and label, however many rows it reads.
+    level = histogram_forest.Level(0, np.array([7, 11, 1]), [np.array([0])] * 10, [np.array([[0], [1]])] * 10)
+    sent = []
+    for rows in (1000, 50_000):
+        batch = pa.RecordBatch.from_pydict({"bins": [bytes([i % 7, i % 11, 0]) for i in range(rows)], "label": pa.array([i % 2 for i in range(rows)], pa.int8()),
+                                            "salt": pa.array(range(rows), pa.int32())})
+        parts = list(histogram_forest.count_labels(iter([batch]), level, np.zeros((10, 1), dtype=np.int64), np.full((10, 1), 255, dtype=np.uint8)))
+        counts = [np.frombuffer(part["counts"][0].as_py(), dtype=part["kind"][0].as_py()) for part in parts]
+        sent.append([len(count) for count in counts])
+        assert all(abs(count.sum() / 2 - rows) < 6 * rows**0.5 for count in counts)
+    assert sent[0] == sent[1] == [36] * 10
