@@ -169,6 +169,21 @@ def test_first_trees_vote_like_a_smaller_forest(spark):
     assert found.keys() == {3, 12} and all([(k, n) for k, n, _ in folds] == [(0, 200), (1, 200), (2, 200)] for folds in found.values())
 
 
+def test_folds_are_stored_by_column(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(forest, "cross_validate", lambda rows, *_: [(0, rows.count(), float(all(f.endswith(".parquet") for f in rows.inputFiles())))])
+    row = rain_model.cross_validate_forest(spark, sf0001).first()
+    assert row.rows > 0 and row.accuracy == 1
+
+
+def test_first_levels_equal_a_fit_of_that_depth(spark):
+    rows = spark.range(3000).selectExpr("id % 37 AS a", "id % 11 AS b", "int((id % 37 > 20) <> (id % 11 > 6)) AS y").repartition(2)
+    deep, flat = (forest.fit_forest(rows, ["a", "b"], "y", trees=8, depth=depth) for depth in (6, 2))
+    cut = forest.first_trees(deep, 8, 2)
+    assert cut.stages[-1].getOrDefault("maxDepth") == 2
+    either = [[r.probability for r in forest.class1_probability(m, rows.orderBy("a", "b")).collect()] for m in (cut, flat)]
+    assert either[0] == either[1]
+
+
 def test_forest_tasks_stay_alike_as_rows_grow(spark):
     few = spark.range(4000).selectExpr("double(id % 7) AS a", "double(id % 11) AS b", "5.0D AS same", "int(id % 7 + id % 11 > 8) AS y")
     many = few.crossJoin(spark.range(8)).drop("id")
