@@ -7,6 +7,8 @@ work uses ``global_rank``, never a single-task window.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,28 @@ from petrichor.functions.hashing import HASH_SPACE, seeded_hash
 from petrichor.functions.missing import quoted
 from petrichor.operators.ordering import global_rank
 
+#: The upper bits of a hash, by which rows are counted to find where a holdout ends.
+UPPER_BITS = 16
+
+
+def _holdout_end(hashed: DataFrame, test_size: float):
+    """The last row (``_h``, ``_k``) of a holdout, with the number of its equals that are test rows (``taken``) and that exist (``rows``).
+
+    Rows are counted by the upper bits of their hash, then one by one where the holdout ends, so they are not sorted.
+    """
+    upper = F.shiftright("_h", 32 - UPPER_BITS)
+    counts = hashed.groupBy(upper.alias("upper")).agg(F.count("*").alias("rows")).collect()
+    wanted = math.ceil(float(test_size) * sum(r["rows"] for r in counts))
+    for part in sorted(counts, key=lambda r: r["upper"]) if wanted > 0 else ():
+        if wanted <= part["rows"]:
+            near = hashed.where(upper == part["upper"]).groupBy("_h", "_k").agg(F.count("*").alias("rows"))
+            for row in near.orderBy("_h", "_k").collect():
+                if wanted <= row["rows"]:
+                    return row["_h"], row["_k"], wanted, row["rows"]
+                wanted -= row["rows"]
+        wanted -= part["rows"]
+    return None
+
 
 def train_test_split(df: DataFrame, key: str, test_size: float = 0.3, seed=0,
                      exact: bool = True, split_col: str = "split") -> DataFrame:
@@ -25,13 +49,21 @@ def train_test_split(df: DataFrame, key: str, test_size: float = 0.3, seed=0,
     needs no count and no rank.
     """
     h = seeded_hash(seed, quoted(key))
-    with_h = df.withColumn("_h", h)
     if not exact:
-        cut = int(test_size * HASH_SPACE)
-        return with_h.withColumn(split_col, F.when(F.col("_h") < cut, "test").otherwise("train")).drop("_h")
-    ranked = global_rank(with_h, ["_h", key], rank_col="_r", size_col="_n")
-    in_test = F.col("_r") <= F.ceil(F.lit(float(test_size)) * F.col("_n"))
-    return ranked.withColumn(split_col, F.when(in_test, "test").otherwise("train")).drop("_h", "_r", "_n")
+        return df.withColumn(split_col, F.when(h < int(test_size * HASH_SPACE), "test").otherwise("train"))
+    end = _holdout_end(df.select(h.alias("_h"), quoted(key).alias("_k")), test_size)
+    if end is None:
+        return df.withColumn(split_col, F.lit("train"))
+    last_hash, last_key, taken, equals = end
+    here = F.struct(h.alias("_h"), quoted(key).alias("_k"))
+    last = F.struct(F.lit(last_hash).cast("bigint").alias("_h"), F.lit(last_key).cast(df.schema[key].dataType).alias("_k"))
+    split = df.withColumn(split_col, F.when(here <= last, "test").otherwise("train"))
+    if taken == equals:
+        return split
+    # The holdout ends among rows with the same key, so these are numbered.
+    tied = global_rank(df.where(here == last), key, rank_col="_r")
+    tied = tied.withColumn(split_col, F.when(F.col("_r") <= taken, "test").otherwise("train")).drop("_r")
+    return split.where(here != last).unionByName(tied)
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 3, fold_col: str = "fold") -> DataFrame:
