@@ -58,30 +58,39 @@ def predicted(prob: str = "probability"):
     return (F.col(prob) > 0.5).cast("int")
 
 
-def first_trees(model: PipelineModel, trees: int) -> PipelineModel:
-    """The pipeline with only the first trees of its forest, which vote as a smaller forest would."""
-    return PipelineModel([*model.stages[:-1], model.stages[-1].first(trees)])
+def first_trees(model: PipelineModel, trees: int, depth: int | None = None) -> PipelineModel:
+    """The pipeline with only the first trees of its forest, cut off at ``depth``, which vote as a smaller forest would."""
+    return PipelineModel([*model.stages[:-1], model.stages[-1].first(trees, depth)])
 
 
-def cross_validate_sizes(df: DataFrame, feature_cols, label: str, sizes, fold_col: str = "fold", folds: int = 3,
-                         depth: int = DEPTH, seed: int = 0, parallelism: int = 3) -> dict[int, list[tuple]]:
-    """(fold, rows, accuracy) for each fold and number of trees, from one fit per fold.
+def cross_validate_shapes(df: DataFrame, feature_cols, label: str, shapes, fold_col: str = "fold", folds: int = 3,
+                          seed: int = 0, parallelism: int = 3) -> dict[tuple[int, int], list[tuple]]:
+    """(fold, rows, accuracy) for each fold and each (trees, depth), from one fit per fold.
 
-    The whole pipeline is fitted on the other folds with the most trees; smaller forests are its first trees. Fold fits
-    are independent Spark jobs and run concurrently.
+    The whole pipeline is fitted on the other folds with the most trees and the greatest depth. Trees grow level by level, so smaller
+    forests are its first trees and levels. Fold fits are independent Spark jobs and run concurrently.
     """
+    shapes = list(shapes)
+
     def one(k: int):
-        model = fit_forest(df.where(F.col(fold_col) != k), feature_cols, label, max(sizes), depth, seed)
+        model = fit_forest(df.where(F.col(fold_col) != k), feature_cols, label, *map(max, zip(*shapes)), seed)
         results = []
-        for trees in sizes:
-            held = class1_probability(model if trees == max(sizes) else first_trees(model, trees), df.where(F.col(fold_col) == k))
+        for trees, depth in shapes:
+            held = class1_probability(first_trees(model, trees, depth), df.where(F.col(fold_col) == k))
             row = held.agg(F.count(F.lit(1)).alias("rows"),
                            F.avg((predicted() == F.col(label)).cast("double")).alias("accuracy")).collect()[0]
             results.append((k, int(row["rows"]), float(row["accuracy"])))
         return results
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(zip(sizes, map(list, zip(*pool.map(one, range(folds))))))
+        return dict(zip(shapes, map(list, zip(*pool.map(one, range(folds))))))
+
+
+def cross_validate_sizes(df: DataFrame, feature_cols, label: str, sizes, fold_col: str = "fold", folds: int = 3,
+                         depth: int = DEPTH, seed: int = 0, parallelism: int = 3) -> dict[int, list[tuple]]:
+    """(fold, rows, accuracy) for each fold and number of trees, from one fit per fold."""
+    found = cross_validate_shapes(df, feature_cols, label, [(trees, depth) for trees in sizes], fold_col, folds, seed, parallelism)
+    return {trees: results for (trees, _), results in found.items()}
 
 
 def cross_validate(df: DataFrame, feature_cols, label: str, fold_col: str = "fold", folds: int = 3,

@@ -67,14 +67,14 @@ def reached(bins: np.ndarray, starts: np.ndarray, feature: np.ndarray, cut: np.n
 
     ``starts`` has the place of each row's first feature in the flat ``bins``. The children of node ``i`` are ``2 * i + 1`` and ``2 * i + 2``.
     """
-    node, both = np.zeros(len(starts), dtype=np.int64), feature * 256 + cut
+    # Counted from 1 here, the children of a node are twice its number and the next.
+    node, both = np.ones(len(starts), dtype=np.int64), np.concatenate([[0], feature * 256 + cut])
     for _ in range(depth):
         split = both.take(node, mode="clip")
         right = bins.take((split >> 8) + starts, mode="clip") > split.astype(np.uint8)
-        node *= 2
-        node += 1
+        node += node
         node += right
-    return node - (2**depth - 1)
+    return node - 2**depth
 
 
 @dataclass
@@ -218,8 +218,9 @@ class HistogramForest(Estimator, HasInputCols, HasLabelCol, HasSeed, DefaultPara
         values = [quoted(c).cast("double").alias(name) for c, name in zip(self.getInputCols(), names)]
         rows = dataset.select(*values, quoted(self.getLabelCol()).cast("double").alias("label"), salt)
         binned = rows.mapInArrow(cut, "bins binary, label tinyint, salt int")
-        # Every level reads these rows, so they are dealt out evenly; they are much smaller than the features.
-        return stored(binned.repartition(max(binned.rdd.getNumPartitions(), dataset.sparkSession.sparkContext.defaultParallelism)), "binned-features")
+        # Every level reads these rows, so each core gets the same share of them; they are much smaller than the features.
+        cores = dataset.sparkSession.sparkContext.defaultParallelism
+        return stored(binned.repartition(cores * math.ceil(max(1, binned.rdd.getNumPartitions()) / cores)), "binned-features")
 
     def _fit(self, dataset: DataFrame) -> "HistogramForestModel":
         columns, trees, depth = self.getInputCols(), self.getOrDefault(self.numTrees), self.getOrDefault(self.maxDepth)
@@ -253,7 +254,7 @@ class HistogramForest(Estimator, HasInputCols, HasLabelCol, HasSeed, DefaultPara
                 open_nodes[t] = np.sort(np.concatenate(mixed))
         for node in range(2**depth - 1):
             share[:, 2 * node + 1] = np.where(cut[:, node] == NO_CUT, share[:, node], share[:, 2 * node + 1])
-        model = HistogramForestModel(inputCols=columns, forest=packed_forest(thresholds, feature, cut, share[:, 2**depth - 1:]))
+        model = HistogramForestModel(inputCols=columns, forest=packed_forest(thresholds, feature, cut, share))
         return self._copyValues(model)
 
     def _split(self, rows: DataFrame, level: Level, feature: np.ndarray, cut: np.ndarray) -> pd.DataFrame:
@@ -276,7 +277,7 @@ class HistogramForest(Estimator, HasInputCols, HasLabelCol, HasSeed, DefaultPara
 
 
 def packed_forest(thresholds: list[np.ndarray], feature: np.ndarray, cut: np.ndarray, share: np.ndarray) -> str:
-    """A fitted forest as text, so that it is saved with the model's parameters."""
+    """A fitted forest as text, so that it is saved with the model's parameters; ``share`` has a column per node, leaves last."""
     file = io.BytesIO()
     np.savez_compressed(file, cuts=np.concatenate(thresholds), sizes=[len(t) for t in thresholds], feature=feature, cut=cut, share=share)
     return base64.b64encode(file.getvalue()).decode()
@@ -289,17 +290,19 @@ class FittedTrees:
         with np.load(io.BytesIO(base64.b64decode(packed))) as saved:
             self.feature, self.cut, self.share = saved["feature"], saved["cut"], saved["share"]
             self.thresholds = np.split(saved["cuts"], np.cumsum(saved["sizes"])[:-1])
+        self.depth = (self.feature.shape[1] + 1).bit_length() - 1
 
-    def subset(self, some: slice) -> str:
-        return packed_forest(self.thresholds, self.feature[some], self.cut[some], self.share[some])
+    def subset(self, some: slice, depth: int | None = None) -> str:
+        """Some of the trees, cut off at a depth; the nodes there become leaves."""
+        inner = 2**(self.depth if depth is None else depth) - 1
+        return packed_forest(self.thresholds, self.feature[some, :inner], self.cut[some, :inner], self.share[some, :2 * inner + 1])
 
     def probability(self, columns: list[np.ndarray]) -> np.ndarray:
         """The mean over the trees of the share of class 1 in the leaf that each row reaches."""
         bins = bins_of(columns, self.thresholds)
-        starts, depth = np.arange(len(bins)) * bins.shape[1], self.share.shape[1].bit_length() - 1
-        total = np.zeros(len(bins))
-        for feature, cut, share in zip(self.feature, self.cut, self.share):
-            total += share.take(reached(bins.ravel(), starts, feature, cut, depth))
+        starts, total = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins))
+        for feature, cut, leaves in zip(self.feature, self.cut, self.share[:, -2**self.depth:]):
+            total += leaves.take(reached(bins.ravel(), starts, feature, cut, self.depth))
         return total / len(self.share)
 
 
@@ -324,9 +327,9 @@ class HistogramForestModel(Model, HasInputCols, HasLabelCol, HasSeed, HasProbabi
         fitted = self._fitted()
         return [self._with(fitted.subset(slice(i, i + 1))) for i in range(len(fitted.share))]
 
-    def first(self, trees: int) -> "HistogramForestModel":
-        """The forest of only the first trees."""
-        return self._with(self._fitted().subset(slice(trees)))
+    def first(self, trees: int, depth: int | None = None) -> "HistogramForestModel":
+        """The forest of only the first trees, and of these only the first ``depth`` splits: what a fit with these settings gives."""
+        return self._with(self._fitted().subset(slice(trees), depth))
 
     def predictProbability(self, vector) -> np.ndarray:
         """The probabilities of both classes for one row's values."""
@@ -336,7 +339,8 @@ class HistogramForestModel(Model, HasInputCols, HasLabelCol, HasSeed, HasProbabi
     def _with(self, packed: str) -> "HistogramForestModel":
         other = self.copy()
         other._set(forest=packed)
-        other._set(numTrees=other.getNumTrees)
+        fitted = other._fitted()
+        other._set(numTrees=len(fitted.share), maxDepth=fitted.depth)
         return other
 
     def _fitted(self) -> FittedTrees:

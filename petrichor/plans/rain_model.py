@@ -151,10 +151,9 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean accuracy over three folds of the training rows for each forest size and depth; the best one is refitted and saved."""
     table = weather_feature_build(spark, data_dir).where(F.col("split") == "train")
     folded = stored(sampling.stratified_folds(table, KEY, TARGET, 3), "folds")
-    rows = []
-    for depth in TUNED_DEPTHS:
-        for trees, folds in forest.cross_validate_sizes(folded, feature_columns(table), TARGET, TUNED_TREES, depth=depth).items():
-            rows.append((trees, depth, sum(accuracy for _, _, accuracy in folds) / len(folds)))
+    shapes = [(trees, depth) for depth in TUNED_DEPTHS for trees in TUNED_TREES]
+    validated = forest.cross_validate_shapes(folded, feature_columns(table), TARGET, shapes)
+    rows = [(*shape, sum(accuracy for _, _, accuracy in folds) / len(folds)) for shape, folds in validated.items()]
     best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
     save_model(_fit(table, *best[:2]), fresh_work_path(spark, "models", "tuned_rain_forest"))
     return spark.createDataFrame([(*r, r is best) for r in rows], "trees int, max_depth int, mean_accuracy double, chosen boolean")
