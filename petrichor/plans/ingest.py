@@ -61,14 +61,18 @@ def any_csv_ingest(spark: SparkSession, data_dir: str, lines_per_part: int = 100
         F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("missing", F.lit(0)).alias("missing"), "mean"), "csv-profile")
 
     layouts = profile.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("position", "column", "type"))).alias("layout"))
-    _write_layouts(good.join(layouts, "path"), tables)
+    _write_layouts(good, stored(layouts.withColumn("table", F.hex(F.xxhash64("layout"))), "csv-layouts"), tables)
     return profile
 
 
-def _write_layouts(rows: DataFrame, root: str) -> None:
-    """Write CSV rows as one typed table per distinct layout, under a name derived from the layout."""
-    rows = write_version(rows.select("path", "fields", "layout", F.hex(F.xxhash64("layout")).alias("table")), f"{root}/rows", ["table"])
-    layouts = rows.groupBy("table").agg(F.any_value("layout").alias("layout")).collect()
+def _write_layouts(rows: DataFrame, layouts: DataFrame, root: str) -> None:
+    """Write CSV rows as one typed table per distinct layout, under a name derived from the layout.
+
+    A task sorts its rows by table before it writes them, so they are first dealt into tasks of limited size.
+    """
+    named = rows.join(layouts.select("path", "table"), "path").select("path", "part", "fields", "table")
+    rows = write_version(named.hint("rebalance", "path", "part").drop("part"), f"{root}/rows", ["table"])
+    layouts = layouts.join(rows.select("table").distinct(), "table", "left_semi").groupBy("table").agg(F.any_value("layout").alias("layout")).collect()
 
     def write(row) -> None:
         taken, columns = {"path"}, []

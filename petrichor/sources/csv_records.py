@@ -96,7 +96,8 @@ def csv_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns the headers (``path``, ``names``) and the other records with ``fields`` and ``reason``, which is null for a good one.
     """
     records = stored(records.withColumn("fields", F.transform(csv_fields(F.col("record")), unquoted)), "csv-records")
-    opening = records.groupBy("path").agg(F.min("part").alias("part"))
+    # One row per file; stored, so that Spark knows its size and leaves the records where they are.
+    opening = stored(records.groupBy("path").agg(F.min("part").alias("part")), "csv-openings")
     headers = records.join(opening, ["path", "part"]).groupBy("path").agg(F.min_by(F.struct("part", "place", "fields"), "place").alias("h"))
     headers = stored(headers.select("path", F.struct("h.part", "h.place").alias("header_at"), F.col("h.fields").alias("names")), "csv-headers")
     reason = F.when(~F.col("closed"), F.lit("unclosed_quote")).when(F.size("fields") != F.size("names"), F.lit("field_count"))

@@ -90,3 +90,26 @@ def test_landed_files_of_any_layout(spark, tmp_path, monkeypatch):
     table = store.read_newest(spark, f"{root}/rows").select("table").distinct().collect()
     typed = store.read_newest(spark, f"{root}/{table[0].table}")
     assert typed.columns == ["n", "n_2", "a, b", "_4", "path"] and typed.where("n = 1").first()["a, b"] == "x\ny"
+
+
+def test_rows_of_one_large_file_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    lines = ["a,b", *(f"{i},text {i * 7919 % 10007}" for i in range(20_000))]
+    rows = spark.createDataFrame([(i, "x/large.csv", i + 1, line) for i, line in enumerate(lines)], "line_id bigint, path string, line_no int, line string")
+    rows.coalesce(1).write.parquet(str(tmp_path / "landed_lines.parquet"))
+    written, write = {}, ingest.write_version
+
+    def recorded(df, path, *by):
+        written[path.rsplit("/", 1)[1]] = table = write(df, path, *by)
+        return table
+
+    monkeypatch.setattr(ingest, "write_version", recorded)
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "50k")
+    try:
+        profile = ingest.any_csv_ingest(spark, str(tmp_path), lines_per_part=1000).collect()
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert [(r.column, r.type, r.rows) for r in sorted(profile)] == [("a", "bigint", 20_000), ("b", "string", 20_000)]
+    assert written["rows"].count() == 20_000 and len(written["rows"].inputFiles()) > 2
