@@ -22,7 +22,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        r = round(v, 6)
+        # Means of short decimals may lie midway between two rounded values, where the order of a sum decides; the shift keeps them off it.
+        r = round(v + 1e-10, 6)
         return 0.0 if r == 0 else r
     if isinstance(v, int):
         return float(v)
