@@ -22,7 +22,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasProbabilityCol, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrichor.functions.missing import quoted
@@ -305,6 +305,31 @@ class FittedTrees:
             total += leaves.take(reached(bins.ravel(), starts, feature, cut, self.depth))
         return total / len(self.share)
 
+    def replaced_probabilities(self, own: np.ndarray, other: np.ndarray, groups: list[list[int]]) -> np.ndarray:
+        """A column per group of features: the probabilities when these features take their bins from ``other`` and the rest from ``own``.
+
+        A tree is gone through again only for rows whose path depends on the group.
+        """
+        rows, features = own.shape
+        both, starts, total = np.hstack([own, other]).ravel(), np.arange(rows) * 2 * features, np.zeros((len(groups), rows))
+        of_group = np.full(features, -1)
+        for i, group in enumerate(groups):
+            of_group[group] = i
+        for feature, cut, leaves in zip(self.feature, self.cut, self.share[:, -2**self.depth:]):
+            # Which groups decide the way to each node, level by level down to the leaves.
+            asked = (of_group[feature] == np.arange(len(groups))[:, None]) & (cut != NO_CUT)
+            used = np.zeros((len(groups), 1), dtype=bool)
+            for at in range(self.depth):
+                used = np.repeat(used | asked[:, 2**at - 1:2**(at + 1) - 1], 2, axis=1)
+            leaf = reached(both, starts, feature, cut, self.depth)
+            votes = leaves.take(leaf)
+            for i in range(len(groups)):
+                some = np.flatnonzero(used[i].take(leaf))
+                changed = votes.copy()
+                changed[some] = leaves.take(reached(both, starts[some], feature + features * (of_group[feature] == i), cut, self.depth))
+                total[i] += changed
+        return total.T / len(self.share)
+
 
 class HistogramForestModel(Model, HasInputCols, HasLabelCol, HasSeed, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable):
     """A fitted forest; ``transform`` adds the probability of class 1."""
@@ -346,6 +371,28 @@ class HistogramForestModel(Model, HasInputCols, HasLabelCol, HasSeed, HasProbabi
     def _fitted(self) -> FittedTrees:
         return FittedTrees(self.getOrDefault(self.forest))
 
+    def feature_bins(self) -> Column:
+        """Each row's bins, one byte per feature: all that the trees look at."""
+        fitted = self._fitted()
+
+        def cut(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            for columns in parts:
+                yield pd.Series([row.tobytes() for row in bins_of([c.to_numpy(dtype=np.float64) for c in columns], fitted.thresholds)], dtype=object)
+
+        return F.pandas_udf(cut, "binary")(*[quoted(c).cast("double") for c in self.getInputCols()])
+
+    def replaced_probabilities(self, own: str, other: str, groups: list[list[str]]) -> Column:
+        """The probabilities of class 1, one per group of features, when the group's bins come from column ``other`` and all others from ``own``."""
+        fitted, columns = self._fitted(), self.getInputCols()
+        places = [[columns.index(c) for c in group] for group in groups]
+
+        def score(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            for pair in parts:
+                bins = [np.frombuffer(b"".join(side), dtype=np.uint8).reshape(-1, len(columns)) for side in pair]
+                yield pd.Series(list(fitted.replaced_probabilities(*bins, places)), dtype=object)
+
+        return F.pandas_udf(score, "array<double>")(own, other)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fitted = self._fitted()
 

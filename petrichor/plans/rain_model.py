@@ -179,20 +179,23 @@ def forecast_backtest(spark: SparkSession, data_dir: str, days: int = 365) -> Da
 def reading_importance(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How much of the forecast's ROC AUC is lost when one reading is shuffled among the holdout rows.
 
-    Every row gets a random partner whose values stand in for its own, one reading at a time, and all variants are scored in one pass.
+    Every row gets a random partner whose values stand in for its own, one reading at a time. The forest sees only in which bin a value
+    lies, so rows are paired by their bins, and each pair is scored once for all readings.
     """
     table = weather_feature_build(spark, data_dir)
     names = feature_columns(table)
     reading_of = {c: next((w for w in WIND_COLUMNS if c.startswith(f"{w}_")), c) for c in names}
     readings = sorted(set(reading_of.values()))
 
-    test = table.where("split = 'test'")
-    shuffled = sampling.shuffle_epoch(test.select(KEY, *[F.col(f"`{c}`").alias(f"_p{i}") for i, c in enumerate(names)]), KEY, 0, f"{seed}:partner").drop(KEY)
-    paired = sampling.shuffle_epoch(test, KEY, 1, f"{seed}:partner").join(shuffled, "position")
-    variants = stored(paired, "paired-features").withColumn("reading", F.explode(F.array(*map(F.lit, ["", *readings]))))
-    values = [F.when(F.col("reading") == reading_of[c], F.col(f"_p{i}")).otherwise(F.col(f"`{c}`")).alias(c) for i, c in enumerate(names)]
-    scored = forest.class1_probability(_fit(table), variants.select("reading", TARGET, *values))
-    auc = {r["reading"]: r["roc_auc"] for r in metrics.roc_auc(scored, TARGET, "probability", ["reading"]).collect()}
+    model = _fit(table)
+    trees = model.stages[-1]
+    scored = forest.class1_probability(model, table.where("split = 'test'"))
+    test = stored(scored.select(KEY, TARGET, "probability", trees.feature_bins().alias("own")), "binned-holdout")
+    partners = sampling.shuffle_epoch(test.select(KEY, F.col("own").alias("other")), KEY, 0, f"{seed}:partner").drop(KEY)
+    paired = sampling.shuffle_epoch(test, KEY, 1, f"{seed}:partner").join(partners, "position")
+    shuffled = trees.replaced_probabilities("own", "other", [[c for c in names if reading_of[c] == r] for r in readings])
+    variants = forest.spread(paired).select(TARGET, F.posexplode(F.concat(F.array("probability"), shuffled)).alias("variant", "probability"))
+    auc = {["", *readings][r["variant"]]: r["roc_auc"] for r in metrics.roc_auc(variants, TARGET, "probability", ["variant"]).collect()}
     drops = [(r, None if auc.get(r) is None else auc[""] - auc[r]) for r in readings]
     ordered = sorted(drops, key=lambda d: (d[1] is None, -(d[1] or 0.0), d[0]))
     return spark.createDataFrame([(*d, i + 1) for i, d in enumerate(ordered)], "reading string, auc_drop double, rank int")

@@ -201,3 +201,21 @@ def test_forest_tasks_stay_alike_as_rows_grow(spark):
         sent.append([len(count) for count in counts])
         assert all(abs(count.sum() / 2 - rows) < 6 * rows**0.5 for count in counts)
     assert sent[0] == sent[1] == [36] * 10
+
+
+def test_replaced_features_are_scored_like_rows_with_these_values(spark):
+    random, names = np.random.default_rng(3), ["a", "b", "c", "d"]
+    values = random.normal(size=(600, 8)).round(1).tolist()
+    rows = spark.createDataFrame([(i, *v, int(v[0] + v[1] * v[2] > 0)) for i, v in enumerate(values)], ["id", *names, *(f"other_{c}" for c in names), "y"])
+    model = forest.fit_forest(rows, names, "y", trees=15, depth=5)
+    trees, groups = model.stages[-1], [["a"], ["b", "d"], ["c"], []]
+
+    def scored(replaced, column):
+        mixed = rows.select("id", *[F.col(f"other_{c}" if c in replaced else c).alias(c) for c in names])
+        return {r.id: r[1] for r in forest.class1_probability(model, mixed).select("id", column).collect()}
+
+    own, other = (scored(replaced, trees.feature_bins()) for replaced in ([], names))
+    pairs = spark.createDataFrame([(i, own[i], other[i]) for i in own], "id bigint, own binary, other binary")
+    found = {r.id: r[1] for r in pairs.select("id", trees.replaced_probabilities("own", "other", groups)).collect()}
+    for at, group in enumerate(groups):
+        assert {i: p[at] for i, p in found.items()} == scored(group, "probability")
