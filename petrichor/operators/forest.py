@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from petrichor.operators.features import Standardizer, StandardizerModel
 from petrichor.operators.histogram_forest import HistogramForest
+from petrichor.session import wide_rows
 
 TREES = 200
 DEPTH = 10
@@ -39,7 +40,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 def fit_forest(train: DataFrame, feature_cols, label: str, trees: int = TREES, depth: int = DEPTH,
                seed: int = 0) -> PipelineModel:
-    return forest_pipeline(feature_cols, label, trees, depth, seed).fit(train.select(*feature_cols, label))
+    with wide_rows(train.sparkSession):
+        return forest_pipeline(feature_cols, label, trees, depth, seed).fit(train.select(*feature_cols, label))
 
 
 def scaler_state(model: PipelineModel) -> list[tuple[str, float, float]]:

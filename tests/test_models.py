@@ -219,3 +219,11 @@ def test_replaced_features_are_scored_like_rows_with_these_values(spark):
     found = {r.id: r[1] for r in pairs.select("id", trees.replaced_probabilities("own", "other", groups)).collect()}
     for at, group in enumerate(groups):
         assert {i: p[at] for i, p in found.items()} == scored(group, "probability")
+
+
+def test_forests_are_fitted_with_methods_that_the_jvm_compiles(spark, monkeypatch):
+    limit, before, seen = "spark.sql.codegen.hugeMethodLimit", spark.conf.get("spark.sql.codegen.hugeMethodLimit"), []
+    fit = histogram_forest.HistogramForest._fit
+    monkeypatch.setattr(histogram_forest.HistogramForest, "_fit", lambda self, rows: seen.append(spark.conf.get(limit)) or fit(self, rows))
+    forest.fit_forest(_planted(spark, 200), ["a", "b"], "y", trees=2, depth=2)
+    assert seen == ["8000"] and spark.conf.get(limit) == before
