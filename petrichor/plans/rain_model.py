@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from petrichor.functions.flags import yes_no_flag
 from petrichor.operators import clean, features, forest, metrics, profile, sampling
 from petrichor.operators.upsert import latest_per_key
-from petrichor.session import fresh_work_path, materialize, stored
+from petrichor.session import fresh_work_path, materialize, stored, wide_rows
 from petrichor.sources.tables import read_table
 from petrichor.sources.weather import IDENTIFIER_COLUMNS, KEY, RAIN_FLAG_COLUMNS, STATION_DAY, TARGET, WIND_COLUMNS
 
@@ -53,7 +53,8 @@ def build_features(observations: DataFrame) -> DataFrame:
 
 def weather_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature table built from the observation table, written to the shared folder."""
-    return stored(build_features(read_table(spark, data_dir, "weather_obs")), "weather-features")
+    with wide_rows(spark):
+        return stored(build_features(read_table(spark, data_dir, "weather_obs")), "weather-features")
 
 
 def feature_columns(table: DataFrame) -> list[str]:
@@ -138,7 +139,8 @@ def next_day_rain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     current = current_observations(read_table(spark, data_dir, "weather_obs"))
     encoded = encode_features(current)
-    table = stored(split_complete(encoded), "weather-features")
+    with wide_rows(spark):
+        table = stored(split_complete(encoded), "weather-features")
     path = save_model(_fit(table), fresh_work_path(spark, "models", "rain_forest"))
     latest = latest_per_key(current.select(KEY, *STATION_DAY, "Location"), "station_id", "Date")
     complete = clean.drop_incomplete_rows(encoded.join(latest.select(KEY), KEY, "left_semi"), feature_columns(table))
@@ -162,9 +164,10 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
     """How a forest trained on the past forecasts the latest ``days`` at each place, beside 'tomorrow as today'."""
     current = current_observations(read_table(spark, data_dir, "weather_obs"))
-    table = split_complete(encode_features(current))
     about = current.select(KEY, "Date", "Location", yes_no_flag(F.col("RainToday")).alias("_today"))
-    rows = stored(table.join(about, KEY), "dated-features")
+    with wide_rows(spark):
+        table = split_complete(encode_features(current))
+        rows = stored(table.join(about, KEY), "dated-features")
     recent = F.col("Date") > F.date_sub(F.lit(rows.agg(F.max("Date")).first()[0]), days)
     model = forest.fit_forest(rows.where(~recent), feature_columns(table), TARGET)
     scored = forest.class1_probability(model, rows.where(recent))
@@ -190,7 +193,8 @@ def reading_importance(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     model = _fit(table)
     trees = model.stages[-1]
     scored = forest.class1_probability(model, table.where("split = 'test'"))
-    test = stored(scored.select(KEY, TARGET, "probability", trees.feature_bins().alias("own")), "binned-holdout")
+    with wide_rows(spark):
+        test = stored(scored.select(KEY, TARGET, "probability", trees.feature_bins().alias("own")), "binned-holdout")
     partners = sampling.shuffle_epoch(test.select(KEY, F.col("own").alias("other")), KEY, 0, f"{seed}:partner").drop(KEY)
     paired = sampling.shuffle_epoch(test, KEY, 1, f"{seed}:partner").join(partners, "position")
     shuffled = trees.replaced_probabilities("own", "other", [[c for c in names if reading_of[c] == r] for r in readings])
